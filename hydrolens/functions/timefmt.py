@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +31,24 @@ def calendar_date(s: Column) -> Column:
     return F.when(F.regexp_like(s, F.lit(DATE_SHAPE)), F.try_to_date(s, DATE_PATTERN))
 
 
-def at(ts: str) -> Column:
-    """A timestamp literal read in UTC; a malformed value raises at once."""
-    return F.to_timestamp(F.lit(ts))
+def instant(ts: str | datetime) -> datetime:
+    """Parse an ISO time (``2025-05-20 08:00[:00]``); naive times are UTC.
+
+    A malformed value raises ValueError, so a bad parameter is an error rather
+    than a filter that matches nothing.
+    """
+    if isinstance(ts, datetime):
+        dt = ts
+    else:
+        dt = datetime.fromisoformat(str(ts).strip())
+    if dt.tzinfo is None:
+        dt = dt.replace(tzinfo=timezone.utc)
+    return dt
+
+
+def at(ts: str | datetime) -> Column:
+    """A timestamp literal for an ISO time read in UTC."""
+    return F.lit(instant(ts))
 
 
 def display(ts: Column) -> Column:

@@ -48,7 +48,7 @@ FIELDS = {
 INT_FIELDS = ("antenna", "register", "consumption")
 
 
-def _numeric(kind: Column) -> Column:
+def numeric_kind(kind: Column) -> Column:
     return kind.isin(*J.NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
@@ -150,14 +150,14 @@ def with_file_duplicates(keyed: DataFrame) -> DataFrame:
 def _int_value(name: str) -> Column:
     """A number truncated to INT; missing 0; null, text or overflow NULL."""
     k = F.col(f"k_{name}")
-    return F.when(k.isNull(), F.lit(0)).when(_numeric(k), F.col(f"n_{name}"))
+    return F.when(k.isNull(), F.lit(0)).when(numeric_kind(k), F.col(f"n_{name}"))
 
 
 def _charge() -> Column:
     k = F.col("k_charge")
     return (
         F.when(k.isNull(), F.lit(0).cast(CHARGE))
-        .when(_numeric(k), F.col("d_charge"))
+        .when(numeric_kind(k), F.col("d_charge"))
         .when(k == "STRING", charge_from_text(F.col("x_charge")))
     )
 
@@ -305,7 +305,7 @@ def flag_repeated_register(feed: DataFrame) -> DataFrame:
     repeats one register for a large share of the feed, so the first position
     per (meter, register) is a map-side combined aggregate, not a window.
     """
-    rows = usable(feed).filter(_numeric(F.col("k_register")) & F.col("n_register").isNotNull()).select(
+    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull()).select(
         "file", "pos", "meter_id", F.col("n_register").alias("register")
     )
     return flag_earlier(rows, ["meter_id", "register"], ["file", "pos"], "repeated").select(
