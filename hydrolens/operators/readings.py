@@ -75,10 +75,17 @@ def parse_records(feed: DataFrame) -> DataFrame:
     for key, name in FIELDS.items():
         cols.append(J.kind(v, key).alias(f"k_{name}"))
         cols.append(J.as_text(v, key).alias(f"x_{name}"))
-        if name in INT_FIELDS:
-            cols.append(F.try_variant_get(v, J.path(key), "int").alias(f"n_{name}"))
-    cols.append(F.try_variant_get(v, J.path("TarifaUSD"), CHARGE).alias("d_charge"))
     df = df.select("*", *cols)
+    # Numeric casts run only on values that are JSON numbers: a failed cast of
+    # text inside try_variant_get is far slower than the type test.
+    numbers = [
+        F.when(numeric_kind(F.col(f"k_{name}")), F.try_variant_get(v, J.path(key), "int")).alias(f"n_{name}")
+        for key, name in FIELDS.items() if name in INT_FIELDS
+    ]
+    numbers.append(
+        F.when(numeric_kind(F.col("k_charge")), F.try_variant_get(v, J.path("TarifaUSD"), CHARGE)).alias("d_charge")
+    )
+    df = df.select("*", *numbers)
     meter = F.when(F.col("is_object") & (F.col("k_meter") == "STRING") & (F.length("x_meter") > 0),
                    F.col("x_meter"))
     ts = F.when(F.col("is_object") & (F.col("k_time") == "STRING"), reading_time(F.col("x_time")))
@@ -86,31 +93,42 @@ def parse_records(feed: DataFrame) -> DataFrame:
     return df.withColumn("keyed", F.col("meter_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
+def key_summary(parsed: DataFrame) -> DataFrame:
+    """Per (file, meter_id, ts), unkeyed rows included under NULL keys: the
+    first keyed position and whether a body there is malformed.
+
+    One map-side combined aggregate serves both the duplicate rule and the
+    unreadable-file rule, so the feed is scanned once for both.
+    """
+    return parsed.groupBy("file", "meter_id", "ts").agg(
+        F.min(F.when(F.col("keyed"), F.col("pos"))).alias("_first"),
+        F.max((~F.col("well_formed")).cast("int")).alias("_bad"),
+    )
+
+
+def unreadable_files(keys: DataFrame) -> DataFrame:
     """Files holding at least one element that is not well-formed JSON.
 
     In the delivered files a cut-off last element makes the whole array
     unreadable, so every element of such a file is quarantined.
     """
-    return parsed.filter(~F.col("well_formed")).select("file").distinct().withColumn("unreadable", F.lit(True))
+    return keys.groupBy("file").agg((F.max("_bad") > 0).alias("unreadable"))
 
 
-def with_unreadable(parsed: DataFrame) -> DataFrame:
+def with_unreadable(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Tag every row with whether its file is unreadable.
 
-    The list of bad files is tiny next to the feed; adaptive execution turns
-    this join into a broadcast once the list's real size is known.
+    The per-file table is tiny next to the feed; adaptive execution turns
+    this join into a broadcast once its real size is known, and splits the
+    feed side if one file is very large.
     """
-    bad = unreadable_files(parsed)
-    return (
-        parsed.join(bad, "file", "left")
-        .withColumn("unreadable", F.coalesce(F.col("unreadable"), F.lit(False)))
-    )
+    keys = key_summary(parsed) if keys is None else keys
+    return parsed.join(unreadable_files(keys), "file", "left")
 
 
 def quarantine_reason() -> Column:
     return (
-        F.when(F.col("unreadable"), F.lit(UNREADABLE_FILE))
+        F.when(F.coalesce(F.col("unreadable"), F.lit(False)), F.lit(UNREADABLE_FILE))
         .when(~F.col("is_object"), F.lit(NOT_AN_OBJECT))
         .when(F.col("meter_id").isNull(), F.lit(NO_METER))
         .when(F.col("ts").isNull(), F.lit(BAD_TIME))
@@ -119,7 +137,8 @@ def quarantine_reason() -> Column:
 
 def usable(feed: DataFrame) -> DataFrame:
     """Parsed rows that a load can key: readable file, object, meter and time."""
-    return with_unreadable(parse_records(feed)).filter(~F.col("unreadable") & F.col("keyed"))
+    tagged = with_unreadable(parse_records(feed))
+    return tagged.filter(~F.coalesce(F.col("unreadable"), F.lit(False)) & F.col("keyed"))
 
 
 def first_positions(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -218,35 +237,43 @@ def status_outcome() -> Column:
 def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Every feed row with ``outcome``: 'valid', an error type or 'quarantine'.
 
-    Keyed rows also carry the typed columns; quarantined rows carry ``body``
-    and a ``reason`` and have NULL meter and time. ``extra`` adds columns
-    computed from the parsed record before the duplicate join, so that the
-    raw text and VARIANT never travel through the shuffle.
+    Keyed rows carry the typed columns; quarantined rows carry ``body`` and a
+    ``reason`` and have NULL meter and time. ``extra`` adds columns computed
+    from the parsed record before the duplicate join, so that the raw text
+    and VARIANT never travel through that shuffle.
+
+    The feed is read twice: once for the per-key summary (first position,
+    malformed bodies) and once for the rows, which are joined to the per-file
+    flag and then to the first position of their key.
     """
     extra = extra or {}
     stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
-    tagged = with_unreadable(parse_records(feed))
-    good = with_typed(tagged.filter(~F.col("unreadable") & F.col("keyed")))
-    good = good.select(
-        *stamp, "file", "pos", "meter_id", "ts", *TYPED, status_outcome().alias("status_outcome"),
-        *[c.alias(n) for n, c in extra.items()],
+    parsed = parse_records(feed)
+    keys = key_summary(parsed)
+    rows = with_typed(parsed).select(
+        *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "body", *TYPED,
+        status_outcome().alias("status_outcome"), *[c.alias(n) for n, c in extra.items()],
     )
-    good = with_file_duplicates(good)
-    good = (
-        good.withColumn("outcome", F.when(F.col("dup"), F.lit(DUPLICATE)).otherwise(F.col("status_outcome")))
-        .drop("status_outcome")
-        .withColumn("reason", F.lit(None).cast("string"))
-        .withColumn("body", F.lit(None).cast("string"))
+    rows = rows.join(unreadable_files(keys), "file", "left")
+    quarantined = F.coalesce(F.col("unreadable"), F.lit(False)) | ~F.col("keyed")
+    rows = rows.select(
+        "*", quarantined.alias("_q"),
+        F.when(quarantined, quarantine_reason()).alias("reason"),
+    ).withColumn("body", F.when(F.col("_q"), F.col("body")))
+    firsts = keys.filter(F.col("_first").isNotNull()).select("file", "meter_id", "ts", "_first")
+    rows = rows.join(firsts, ["file", "meter_id", "ts"], "left")
+    dup = F.when(~F.col("_q"), F.col("pos") > F.col("_first"))
+    outcome = (
+        F.when(F.col("_q"), F.lit(QUARANTINE))
+        .when(dup, F.lit(DUPLICATE))
+        .otherwise(F.col("status_outcome"))
     )
-    bad = tagged.filter(F.col("unreadable") | ~F.col("keyed")).select(
-        *stamp, "file", "pos",
-        F.lit(None).cast("string").alias("meter_id"), F.lit(None).cast("timestamp").alias("ts"),
-        *[F.lit(None).cast(t).alias(n) for n, t in TYPED_TYPES.items()],
-        *[c.alias(n) for n, c in extra.items()],
-        F.lit(None).cast("boolean").alias("dup"), F.lit(QUARANTINE).alias("outcome"),
-        quarantine_reason().alias("reason"), "body",
+    keep_if_keyed = lambda c: F.when(~F.col("_q"), F.col(c)).alias(c)
+    return rows.select(
+        *stamp, "file", "pos", keep_if_keyed("meter_id"), keep_if_keyed("ts"),
+        *[keep_if_keyed(c) for c in TYPED], *extra.keys(),
+        dup.alias("dup"), outcome.alias("outcome"), "reason", "body",
     )
-    return good.unionByName(bad)
 
 
 TYPED_TYPES = {

@@ -310,11 +310,21 @@ def viewport(spark: SparkSession, root: str) -> DataFrame:
 # Reading feed --------------------------------------------------------------
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every raw reading record; also writes the quarantine."""
-    prepare(spark)
-    classified = R.classify(_feed(spark, root))
-    I.write_table(R.quarantine_rows(classified), f"{run_dir(spark, 'validate_readings')}/quarantine")
-    return classified.select("file", "pos", "meter_id", "ts", "outcome")
+    """Outcome of every raw reading record.
+
+    The classification is computed once and written; the quarantine table
+    (file, pos, body, reason) and the returned outcomes are read from it.
+    """
+    prepare(spark)
+    out = run_dir(spark, "validate_readings")
+    classified = R.classify(_feed(spark, root)).select("file", "pos", "meter_id", "ts", "outcome", "reason", "body")
+    I.write_table(classified, f"{out}/outcomes")
+    back = spark.read.schema(classified.schema).parquet(f"{out}/outcomes")
+    I.write_table(
+        back.filter(F.col("outcome") == R.QUARANTINE).select("file", "pos", F.col("body").alias("raw"), "reason"),
+        f"{out}/quarantine",
+    )
+    return back.select("file", "pos", "meter_id", "ts", "outcome")
 
 
 def type_readings(spark: SparkSession, root: str) -> DataFrame:
