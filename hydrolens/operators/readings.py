@@ -340,35 +340,42 @@ def flag_repeated_register(feed: DataFrame) -> DataFrame:
     )
 
 
-STATUS_CODES = {"Automatico (Bien)": "1", "Manual": "2"}
+STATUS_AUTOMATIC, STATUS_MANUAL = GOOD_STATUSES
 INVALID_STATUS = "Estado inválido: "
 REPEATED_REGISTER = "Lectura duplicada (valor repetido)"
 
 
-def audit_readings(feed: DataFrame) -> DataFrame:
-    """Keep-everything audit log: one row per finding.
+def audit_coded(feed: DataFrame) -> DataFrame:
+    """Every parsed reading the audit loader keeps, with its status code.
 
     Records that would be quarantined or whose numbers, charge or install
-    date cannot be read are skipped. Status codes use the raw text with no
-    trimming: '1' automatic, '2' manual, else 'X'. Findings: an invalid status
-    (code 'X', logged with the raw status, '' when missing and the JSON text
-    when it is not a string), and a (meter, register) already seen at an
-    earlier (file, pos) anywhere in the input.
+    date cannot be read are skipped. Codes use the raw text, untrimmed:
+    '1' automatic, '2' manual, else 'X'.
     """
     kept = with_typed(usable(feed)).filter(F.col("casts_ok"))
     k = F.col("k_status")
     raw = F.when(k == "STRING", F.col("x_status"))
-    code = F.when(raw == "Automatico (Bien)", "1").when(raw == "Manual", "2").otherwise("X")
+    code = F.when(raw == STATUS_AUTOMATIC, "1").when(raw == STATUS_MANUAL, "2").otherwise("X")
     raw_text = (
         F.when(k.isNull(), F.lit(""))
         .when(k == "STRING", F.col("x_status"))
         .otherwise(F.to_json(J.field(F.col("v"), "Estado")))
     )
-    rows = kept.select(
+    return kept.select(
         "file", "pos", "meter_id", "ts", code.alias("status_code"), raw_text.alias("raw_status"),
-        "register", "charge_usd",
+        "antenna", "model", "register", "consumption", "charge_usd", "installed_on",
     )
-    rows = flag_earlier(rows, ["meter_id", "register"], ["file", "pos"], "repeated")
+
+
+def audit_readings(coded: DataFrame) -> DataFrame:
+    """Keep-everything audit log over ``audit_coded`` rows: one row per finding.
+
+    Findings: an invalid status (code 'X'), logged with the raw status ('' when
+    missing, the JSON text when it is not a string); and a (meter, register)
+    already seen at an earlier (file, pos) anywhere in the input. A record can
+    log both.
+    """
+    rows = flag_earlier(coded, ["meter_id", "register"], ["file", "pos"], "repeated")
     findings = F.array_compact(F.array(
         F.when(F.col("status_code") == "X", F.concat(F.lit(INVALID_STATUS), F.col("raw_status"))),
         F.when(F.col("repeated"), F.lit(REPEATED_REGISTER)),

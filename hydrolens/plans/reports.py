@@ -370,9 +370,12 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Audit findings; the parsed readings with their status codes are written too."""
+    """Audit findings; the parsed readings with their status codes are stored
+    first and the findings are computed from the stored rows."""
     prepare(spark)
-    return R.audit_readings(_feed(spark, root))
+    out = f"{run_dir(spark, 'audit_readings')}/coded"
+    I.write_table(R.audit_coded(_feed(spark, root)), out)
+    return R.audit_readings(spark.read.parquet(out))
 
 
 def approx_duplicate_filter(spark: SparkSession, root: str) -> DataFrame:
