@@ -129,3 +129,64 @@ def meter_profile(readings: DataFrame) -> DataFrame:
         F.max_by("register", "ts").alias("last_register"),
         by_hour.alias("by_hour"),
     )
+
+
+def with_previous(readings: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``prev_ts`` and ``prev_<col>``: the meter's previous reading in time order.
+
+    Two phases keep every window group to one meter-day: the previous row
+    within the day, and for a day's first reading the last reading of the
+    meter's previous day with data (from one row per meter-day).
+    """
+    r = readings.withColumn("day", F.to_date("ts"))
+    in_day = Window.partitionBy("meter_id", "day").orderBy("ts")
+    local = r.select(
+        "*", F.row_number().over(in_day).alias("_rn"),
+        F.lag("ts").over(in_day).alias("_lag_ts"),
+        *[F.lag(c).over(in_day).alias(f"_lag_{c}") for c in cols],
+    )
+    last = r.groupBy("meter_id", "day").agg(F.max_by(F.struct("ts", *cols), "ts").alias("_last"))
+    by_day = Window.partitionBy("meter_id").orderBy("day")
+    carried = last.select("meter_id", "day", F.lag("_last").over(by_day).alias("_carry"))
+    joined = local.join(carried, ["meter_id", "day"], "inner")
+    first = F.col("_rn") == 1
+    out = joined.select(
+        *readings.columns,
+        F.when(first, F.col("_carry.ts")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
+        *[F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in cols],
+    )
+    return out
+
+
+def flat_register_meters(readings: DataFrame) -> DataFrame:
+    """Meters whose register did not move between consecutive readings.
+
+    Per meter with at least one such pair: readings, flat (readings whose
+    register equals the previous reading's), and last_change (the latest
+    reading whose register differs from the previous one; NULL if never).
+    """
+    r = with_previous(readings.select("meter_id", "ts", "register"), ["register"])
+    flat = F.col("register") == F.col("prev_register")
+    changed = F.col("prev_register").isNotNull() & (F.col("register") != F.col("prev_register"))
+    return (
+        r.groupBy("meter_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.coalesce(flat, F.lit(False))).alias("flat"),
+            F.max(F.when(changed, F.col("ts"))).alias("last_change"),
+        )
+        .filter(F.col("flat") > 0)
+    )
+
+
+def register_gaps(readings: DataFrame) -> DataFrame:
+    """Readings whose consumption differs from the register's change since the
+    meter's previous reading (a missed period or an inconsistent delivery)."""
+    r = with_previous(readings.select("meter_id", "ts", "register", "consumption"), ["register"])
+    delta = F.col("register").cast("bigint") - F.col("prev_register").cast("bigint")
+    return r.filter(
+        F.col("prev_register").isNotNull() & F.col("consumption").isNotNull() & (delta != F.col("consumption"))
+    ).select(
+        "meter_id", "ts", "prev_ts", "prev_register", "register", "consumption",
+        (delta - F.col("consumption")).alias("gap"),
+    )

@@ -465,3 +465,15 @@ def meter_profile(spark: SparkSession, root: str) -> DataFrame:
 def zone_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return M.zone_daily_consumption(_contracts(spark, root), _readings(spark, root))
+
+
+def flat_register_meters(spark: SparkSession, root: str) -> DataFrame:
+    """Meters whose stored register stops moving between consecutive readings."""
+    prepare(spark)
+    return M.flat_register_meters(_readings(spark, root))
+
+
+def register_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings whose consumption disagrees with the register's change."""
+    prepare(spark)
+    return M.register_gaps(_readings(spark, root))
