@@ -219,3 +219,11 @@ def approx_duplicate_filter(feed: DataFrame, n: int = 1_000_000, p: float = 0.00
     )
     return keyed.join(earlier, ["file", "pos"], "inner").select("file", "pos", "meter_id", "ts", "flagged")
 
+
+
+def merge_batches(*frames: DataFrame) -> DataFrame:
+    """Bag union of per-file or per-batch results with the same columns."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -93,3 +93,13 @@ def attach_borough(contracts: DataFrame, areas: DataFrame) -> DataFrame:
     return keyed.join(bounded_broadcast(first), ["district_no", "zone_key"], "inner").select(
         "contract_id", "district_no", "zone_key", "borough"
     )
+
+
+def clean_lookup(sheet: DataFrame, first_row: int, last_row: int, columns: dict[str, str],
+                 required: list[str] | None = None) -> DataFrame:
+    """A lookup from a sheet: rows ``first_row``..``last_row`` (by ``row_no``),
+    the sheet ``columns`` renamed as given, rows missing a ``required`` value dropped."""
+    picked = sheet.filter(F.col("row_no").between(first_row, last_row)).select(
+        "row_no", *[F.col(src).alias(dst) for src, dst in columns.items()]
+    )
+    return picked.dropna(subset=required or list(columns.values()))

@@ -384,3 +384,18 @@ def audit_readings(coded: DataFrame) -> DataFrame:
         "file", "pos", "meter_id", "ts", F.explode(findings).alias("description"),
         "status_code", "register", "charge_usd",
     )
+
+
+def audit_log(findings: DataFrame, run_time: str) -> DataFrame:
+    """Audit findings as log rows with a stable id and the run's time.
+
+    The id is a hash of file, position and finding, so re-running the audit
+    over the same input gives the same ids; ``run_time`` is passed in rather
+    than read from the clock inside the plan.
+    """
+    from hydrolens.functions.timefmt import at
+    key = F.concat_ws("\u0001", F.col("file"), F.col("pos").cast("string"), F.col("description"))
+    return findings.select(
+        F.sha2(key, 256).alias("id"), "meter_id", at(run_time).alias("created_at"), "description",
+        F.col("status_code").alias("status"), "ts", "register", "charge_usd",
+    )

@@ -187,3 +187,29 @@ def test_cumulative_register_runs_across_days(spark):
             for d, h, c in [(1, 0, 5), (1, 8, None), (2, 0, 7), (3, 16, 1)]]
     df = spark.createDataFrame(rows, METER_READINGS)
     assert [r.running for r in M.cumulative_register(df).orderBy("ts").collect()] == [5, 5, 12, 13]
+
+
+def test_clean_lookup_picks_rows_and_drops_incomplete(spark):
+    from hydrolens.operators.lookup_tables import clean_lookup
+    sheet = spark.createDataFrame([(1, "title", None), (2, "Casa", "x"), (3, None, "y"), (4, "Taller", "z")],
+                                  "row_no int, a string, b string")
+    got = [(r.row_no, r.kind) for r in clean_lookup(sheet, 2, 4, {"a": "kind"}).orderBy("row_no").collect()]
+    assert got == [(2, "Casa"), (4, "Taller")]
+
+
+def test_merge_batches_keeps_repeats(spark):
+    from hydrolens.operators.ingest import merge_batches
+    a = spark.createDataFrame([(1,)], "x int")
+    assert merge_batches(a, a, a).count() == 3
+
+
+def test_audit_log_ids_are_stable(spark):
+    from hydrolens.operators.readings import audit_log
+    findings = spark.createDataFrame(
+        [("f", 0, "M1", T0, "Estado inválido: x", "X", 5, Decimal("1.00"))],
+        "file string, pos int, meter_id string, ts timestamp, description string, status_code string, "
+        "register int, charge_usd decimal(12,2)",
+    )
+    a = audit_log(findings, "2025-06-01 00:00").collect()[0]
+    b = audit_log(findings, "2025-06-02 00:00").collect()[0]
+    assert a.id == b.id and len(a.id) == 64 and a.status == "X"
