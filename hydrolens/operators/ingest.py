@@ -12,10 +12,11 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from hydrolens.operators import readings as R
 from hydrolens.operators.contracts import bridge
-from hydrolens.schemas import READING_COLUMNS
+from hydrolens.schemas import METER_READINGS, READING_COLUMNS
 
 # Write stamp order: stored rows lose to any feed row; feed rows compare by
 # arrival, batch, file and position.
@@ -93,8 +94,9 @@ def write_readings(readings: DataFrame, path: str) -> None:
 
 
 def read_readings(spark, path: str) -> DataFrame:
-    from hydrolens.schemas import METER_READINGS
-    schema = METER_READINGS.add("day", "date")
+    """Read a readings folder written by ``write_readings``; the day
+    partition column is dropped, so reads of one day prune the others."""
+    schema = StructType([*METER_READINGS.fields, StructField("day", DateType())])
     return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS)
 
 
