@@ -16,25 +16,38 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from hydrolens.operators import readings as R
 from hydrolens.operators.contracts import bridge
+from hydrolens.operators.lookup_tables import bounded_broadcast
 from hydrolens.schemas import METER_READINGS, READING_COLUMNS
 
 # Write stamp order: stored rows lose to any feed row; feed rows compare by
 # arrival, batch, file and position.
 STAMP = ["arrived_at", "batch_id", "file", "pos"]
 
+# Most distinct reading days one load may deliver before the day set is
+# joined by shuffle instead of broadcast (about 270 years of days).
+DAY_ROWS = 100_000
+
 
 def merge_readings(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Readings after a load: one row per (meter_id, ts), the latest write wins.
 
-    ``loaded`` holds typed valid feed rows with their stamp. The winner per
-    key is a ``max_by`` aggregate over a priority struct, which Spark
-    combines map-side, so a key delivered many times is reduced before the
-    shuffle.
+    ``loaded`` holds typed valid feed rows with their stamp. The stored table
+    has one row per (meter_id, ts), so a stored row can only be replaced on a
+    day that the feed delivers. Stored rows of other days pass through a
+    broadcast anti-join on the (calendar-bounded) set of delivered days and
+    are never shuffled; only delivered days go through the merge.
+
+    The winner per key is a ``max_by`` aggregate over a priority struct,
+    which Spark combines map-side, so a key delivered many times is reduced
+    before the shuffle.
     """
     feed = loaded.select(
         *READING_COLUMNS, F.struct(F.lit(1).alias("p"), *[F.col(c) for c in STAMP]).alias("_w")
     )
-    old = stored.select(
+    days = bounded_broadcast(feed.select(F.to_date("ts").alias("_day")).distinct(), DAY_ROWS)
+    by_day = stored.select(*READING_COLUMNS).withColumn("_day", F.to_date("ts"))
+    untouched = by_day.join(days, "_day", "left_anti").select(*READING_COLUMNS)
+    touched = by_day.join(days, "_day", "left_semi").select(
         *READING_COLUMNS,
         F.struct(
             F.lit(0).alias("p"), F.lit(None).cast("timestamp").alias("arrived_at"),
@@ -43,10 +56,10 @@ def merge_readings(stored: DataFrame, loaded: DataFrame) -> DataFrame:
         ).alias("_w"),
     )
     payload = [c for c in READING_COLUMNS if c not in ("meter_id", "ts")]
-    both = feed.unionByName(old)
-    return both.groupBy("meter_id", "ts").agg(F.max_by(F.struct(*payload), "_w").alias("r")).select(
-        "meter_id", "ts", *[F.col(f"r.{c}").alias(c) for c in payload]
-    )
+    merged = feed.unionByName(touched).groupBy("meter_id", "ts").agg(
+        F.max_by(F.struct(*payload), "_w").alias("r")
+    ).select("meter_id", "ts", *[F.col(f"r.{c}").alias(c) for c in payload])
+    return untouched.unionByName(merged)
 
 
 def union_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -87,10 +100,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_readings(readings: DataFrame, path: str) -> None:
-    """Write readings partitioned by reading day, each day's rows clustered by
-    time and meter so a slice at one time reads few row groups."""
+    """Write readings partitioned by reading day.
+
+    Rows are range-partitioned on (day, ts, meter_id) so that each task
+    writes a contiguous run of one or two days (few files per day) while a
+    busy day, or one busy meter within it, is still split across tasks; each
+    file is sorted by time and meter so a slice at one time reads few row
+    groups.
+    """
     with_day = readings.withColumn("day", F.to_date("ts"))
-    write_table(with_day.repartition("day").sortWithinPartitions("ts", "meter_id"), path, ["day"])
+    ranged = with_day.repartitionByRange("day", "ts", "meter_id").sortWithinPartitions("ts", "meter_id")
+    write_table(ranged, path, ["day"])
 
 
 def read_readings(spark, path: str) -> DataFrame:
