@@ -25,12 +25,13 @@ def norm(v):
         return ("f", round(float(v), 6))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", float(v))
+    if hasattr(v, "asDict"):
+        # A struct Row is also a tuple; compare it by field name and value.
+        return norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
     if isinstance(v, dict):
         return ("d", tuple((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(v.asDict(recursive=False))
     return ("v", v)
 
 
