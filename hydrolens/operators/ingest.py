@@ -139,20 +139,35 @@ def batch_order(df: DataFrame):
     return F.struct("arrived_at", "batch_id")
 
 
-def load_new_outcomes(feed: DataFrame, stored: DataFrame) -> DataFrame:
+def stored_keys_on_days(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Distinct stored (meter_id, ts) on the reading days present in ``keys``.
+
+    Only a stored key on a delivered day can collide with a delivered key, so
+    the stored table is cut down by a broadcast semi-join on the
+    calendar-bounded day set before its keys are shuffled.
+    """
+    days = bounded_broadcast(keys.select(F.to_date("ts").alias("_day")).distinct(), DAY_ROWS)
+    return (
+        stored.select("meter_id", "ts").withColumn("_day", F.to_date("ts"))
+        .join(days, "_day", "left_semi").select("meter_id", "ts").distinct()
+    )
+
+
+def load_new_outcomes(classified: DataFrame, stored: DataFrame) -> DataFrame:
     """Outcomes of the re-runnable loader that never replaces a stored row.
 
-    Batches count in (arrived_at, batch_id) order. A keyed record whose
-    (meter_id, ts) is already stored, or was stored as valid by an earlier
-    batch, is 'DUPLICADO' ahead of its status. The first batch in which a key
-    is valid stores it, even from several files of that batch.
+    ``classified`` is the feed after ``readings.classify``. Batches count in
+    (arrived_at, batch_id) order. A keyed record whose (meter_id, ts) is
+    already stored, or was stored as valid by an earlier batch, is
+    'DUPLICADO' ahead of its status. The first batch in which a key is valid
+    stores it, even from several files of that batch.
     """
-    c = R.classify(feed)
+    c = classified
     keyed = c.filter(F.col("outcome") != R.QUARANTINE)
     first_valid = keyed.filter(F.col("outcome") == R.VALID).groupBy("meter_id", "ts").agg(
         F.min(batch_order(keyed)).alias("_first_batch")
     )
-    seen = stored.select("meter_id", "ts").distinct().withColumn("_stored", F.lit(True))
+    seen = stored_keys_on_days(stored, keyed).withColumn("_stored", F.lit(True))
     tagged = keyed.join(first_valid, ["meter_id", "ts"], "left").join(seen, ["meter_id", "ts"], "left")
     rejected = F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(
         batch_order(tagged) > F.col("_first_batch"), F.lit(False)
@@ -163,15 +178,34 @@ def load_new_outcomes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return keyed.unionByName(c.filter(F.col("outcome") == R.QUARANTINE))
 
 
+NEW_OUTCOME_COLUMNS = ["batch_id", "file", "pos", "meter_id", "ts", "outcome"]
+
+
 def load_new_readings(feed: DataFrame, stored: DataFrame, out: str) -> tuple[DataFrame, dict[str, str]]:
     """Run the re-runnable loader: write the new valid readings and the error
-    rows under ``out`` (to be appended to the stored tables) and return the
-    outcome of every feed row."""
-    outcomes = load_new_outcomes(feed, stored).persist()
-    paths = {"new_readings": f"{out}/new_readings", "new_errors": f"{out}/new_errors"}
-    write_readings(R.valid_rows(outcomes).select(*READING_COLUMNS), paths["new_readings"])
-    write_table(R.error_rows(outcomes), paths["new_errors"])
-    return outcomes.select("batch_id", "file", "pos", "meter_id", "ts", "outcome"), paths
+    rows under ``out`` (to be appended to the stored tables) and the outcome
+    of every feed row, and return the outcomes as written.
+
+    The feed is classified once and kept for the three writes; the returned
+    table is read from the written outcomes, so nothing stays cached and its
+    lineage starts at the written files.
+    """
+    classified = R.classify(feed).persist()
+    try:
+        outcomes = load_new_outcomes(classified, stored).persist()
+        try:
+            paths = {k: f"{out}/{k}" for k in ("new_readings", "new_errors", "outcomes")}
+            write_readings(R.valid_rows(outcomes).select(*READING_COLUMNS), paths["new_readings"])
+            write_table(R.error_rows(outcomes), paths["new_errors"])
+            written = outcomes.select(*NEW_OUTCOME_COLUMNS)
+            write_table(written, paths["outcomes"])
+            schema = written.schema
+        finally:
+            outcomes.unpersist()
+    finally:
+        classified.unpersist()
+    spark = feed.sparkSession
+    return spark.read.schema(schema).parquet(paths["outcomes"]), paths
 
 
 def late_readings(feed: DataFrame, hours: int = 48) -> DataFrame:
