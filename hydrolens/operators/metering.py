@@ -107,6 +107,29 @@ def zone_daily_consumption(contracts: DataFrame, readings: DataFrame) -> DataFra
     return joined.groupBy("zone", "day").agg(F.sum("c").cast("bigint").alias("total"))
 
 
+def daily_error_rate(contracts: DataFrame, readings: DataFrame, errors: DataFrame) -> DataFrame:
+    """Fault records per stored reading for each (zone, UTC day), for trend charts.
+
+    Readings and fault records are counted per (meter, day) first, map-side
+    combined, and the two counts are outer-joined so a day with faults but no
+    reading still shows. Each meter then counts once in every zone whose
+    contracts list it. ``rate`` is errors / readings, NULL without readings.
+    """
+    def per_meter_day(df, name):
+        return df.groupBy("meter_id", F.to_date("ts").alias("day")).agg(F.count("*").alias(name))
+
+    counts = per_meter_day(readings, "readings").join(
+        per_meter_day(errors, "errors"), ["meter_id", "day"], "full_outer"
+    )
+    zones = bridge(contracts, "zone").select("zone", "meter_id").distinct()
+    per_zone = zones.join(counts, "meter_id", "inner").groupBy("zone", "day").agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        F.coalesce(F.sum("errors"), F.lit(0)).cast("bigint").alias("errors"),
+    )
+    rate = F.when(F.col("readings") > 0, F.col("errors") / F.col("readings"))
+    return per_zone.select("zone", "day", "readings", "errors", rate.alias("rate"))
+
+
 def orphan_readings(contracts: DataFrame, readings: DataFrame) -> DataFrame:
     """Per meter that no contract lists: reading count, consumption, first and last time."""
     per_meter = readings.groupBy("meter_id").agg(
@@ -131,24 +154,26 @@ def meter_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(readings: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``prev_ts`` and ``prev_<col>``: the meter's previous reading in time order.
+def with_previous(readings: DataFrame, cols: list[str], by: tuple[str, ...] = ("meter_id",)) -> DataFrame:
+    """Add ``prev_ts`` and ``prev_<col>``: the previous reading of the same
+    ``by`` group (a meter by default) in time order.
 
-    Two phases keep every window group to one meter-day: the previous row
+    Two phases keep every window group to one group-day: the previous row
     within the day, and for a day's first reading the last reading of the
-    meter's previous day with data (from one row per meter-day).
+    group's previous day with data (from one row per group-day).
     """
+    by = list(by)
     r = readings.withColumn("day", F.to_date("ts"))
-    in_day = Window.partitionBy("meter_id", "day").orderBy("ts")
+    in_day = Window.partitionBy(*by, "day").orderBy("ts")
     local = r.select(
         "*", F.row_number().over(in_day).alias("_rn"),
         F.lag("ts").over(in_day).alias("_lag_ts"),
         *[F.lag(c).over(in_day).alias(f"_lag_{c}") for c in cols],
     )
-    last = r.groupBy("meter_id", "day").agg(F.max_by(F.struct("ts", *cols), "ts").alias("_last"))
-    by_day = Window.partitionBy("meter_id").orderBy("day")
-    carried = last.select("meter_id", "day", F.lag("_last").over(by_day).alias("_carry"))
-    joined = local.join(carried, ["meter_id", "day"], "inner")
+    last = r.groupBy(*by, "day").agg(F.max_by(F.struct("ts", *cols), "ts").alias("_last"))
+    by_day = Window.partitionBy(*by).orderBy("day")
+    carried = last.select(*by, "day", F.lag("_last").over(by_day).alias("_carry"))
+    joined = local.join(carried, [*by, "day"], "inner")
     first = F.col("_rn") == 1
     out = joined.select(
         *readings.columns,
@@ -158,6 +183,50 @@ def with_previous(readings: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
+def running_count(df: DataFrame, by: list[str], flag: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows of the ``by`` group, up to and including
+    this one in time order, have ``flag`` set.
+
+    As in ``cumulative_register``, the count runs within each group-day and
+    is offset by the running total of earlier days (one row per day), so no
+    window group spans a whole group's history.
+    """
+    r = df.withColumn("_day", F.to_date("ts"))
+    n = F.col(flag).cast("bigint")
+    in_day = Window.partitionBy(*by, "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    local = r.withColumn("_local", F.sum(n).over(in_day))
+    days = r.groupBy(*by, "_day").agg(F.sum(n).alias("_day_total"))
+    before = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*by, "_day", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [*by, "_day"], "inner").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias(name)
+    )
+
+
+def register_runs(events: DataFrame, by: list[str], min_length: int = 2) -> DataFrame:
+    """Runs of one unchanged register per ``by`` group in time order.
+
+    ``events`` has ``by`` columns, ``ts`` and ``register`` with one row per
+    group and time. A run starts wherever the register differs from the
+    group's previous one; runs of at least ``min_length`` readings are
+    returned with their register, first and last time and length.
+    """
+    prev = with_previous(events.select(*by, "ts", "register"), ["register"], tuple(by))
+    starts = prev.withColumn(
+        "_start", F.col("prev_register").isNull() | (F.col("prev_register") != F.col("register"))
+    )
+    numbered = running_count(starts, by, "_start", "_run")
+    return (
+        numbered.groupBy(*by, "_run")
+        .agg(
+            F.first("register").alias("register"), F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"), F.count("*").alias("readings"),
+        )
+        .filter(F.col("readings") >= min_length)
+        .select(*by, "register", "first_ts", "last_ts", "readings")
+    )
+
+
 def flat_register_meters(readings: DataFrame) -> DataFrame:
     """Meters whose register did not move between consecutive readings.
 

@@ -340,6 +340,19 @@ def flag_repeated_register(feed: DataFrame) -> DataFrame:
     )
 
 
+def register_events(feed: DataFrame) -> DataFrame:
+    """One register per (batch_id, meter_id, ts) from records a load can key
+    whose Lectura is a JSON number: the value of the first delivered copy in
+    (file, pos) order. A map-side combined aggregate, so a record resent many
+    times is reduced before the shuffle; after it, one meter has at most one
+    row per minute of a batch.
+    """
+    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
+    return rows.groupBy("batch_id", "meter_id", "ts").agg(
+        F.min_by("n_register", F.struct("file", "pos")).alias("register")
+    )
+
+
 STATUS_AUTOMATIC, STATUS_MANUAL = GOOD_STATUSES
 INVALID_STATUS = "Estado inválido: "
 REPEATED_REGISTER = "Lectura duplicada (valor repetido)"

@@ -393,6 +393,13 @@ def flag_repeated_register(spark: SparkSession, root: str) -> DataFrame:
     return R.flag_repeated_register(_feed(spark, root))
 
 
+def stuck_meter_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery batch and meter, runs of two or more consecutive readings
+    (in time order) that repeat one register: meters that resend one value."""
+    prepare(spark)
+    return M.register_runs(R.register_events(_feed(spark, root)), ["batch_id", "meter_id"], 2)
+
+
 def late_readings(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return I.late_readings(_feed(spark, root), 48)
@@ -467,6 +474,12 @@ def zone_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
     return M.zone_daily_consumption(_contracts(spark, root), _readings(spark, root))
 
 
+def daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Fault records per stored reading per zone and UTC day."""
+    prepare(spark)
+    return M.daily_error_rate(_contracts(spark, root), _readings(spark, root), _errors(spark, root))
+
+
 def flat_register_meters(spark: SparkSession, root: str) -> DataFrame:
     """Meters whose stored register stops moving between consecutive readings."""
     prepare(spark)

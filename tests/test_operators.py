@@ -213,3 +213,46 @@ def test_audit_log_ids_are_stable(spark):
     a = audit_log(findings, "2025-06-01 00:00").collect()[0]
     b = audit_log(findings, "2025-06-02 00:00").collect()[0]
     assert a.id == b.id and len(a.id) == 64 and a.status == "X"
+
+
+def test_daily_error_rate_counts_meters_once_per_zone(spark):
+    contracts = spark.createDataFrame([
+        contract("C1", "Holder A", "NORTH", "x", ["M1", "M1", "M2"]),
+        contract("C2", "Holder B", "SOUTH", "x", ["M1"]),
+    ], SERVICE_CONTRACTS)
+    day1, day2 = dt.datetime(2025, 5, 1, 8, tzinfo=UTC), dt.datetime(2025, 5, 2, 8, tzinfo=UTC)
+    readings = spark.createDataFrame(
+        [(m, t, 1, "A", "Manual", 0, 1, INSTALLED, None) for m, t in [("M1", day1), ("M2", day1), ("M9", day1)]],
+        METER_READINGS,
+    )
+    errors = spark.createDataFrame(
+        [("M1", day1, "Fuga"), ("M1", day1, "DUPLICADO"), ("M2", day2, "Fuga"), ("M9", day1, "Fuga")], IOT_ERRORS
+    )
+    got = {(r.zone, r.day.day): (r.readings, r.errors, r.rate)
+           for r in M.daily_error_rate(contracts, readings, errors).collect()}
+    assert got == {
+        ("NORTH", 1): (2, 2, 1.0),
+        ("NORTH", 2): (0, 1, None),
+        ("SOUTH", 1): (1, 2, 2.0),
+    }
+
+
+def test_register_runs_cross_days_and_restart_after_a_change(spark):
+    t = lambda d, h, m=0: dt.datetime(2025, 5, d, h, m, tzinfo=UTC)
+    rows = [
+        (1, "M", t(1, 22), 10), (1, "M", t(1, 23), 10), (1, "M", t(2, 0), 10),
+        (1, "M", t(2, 1), 11),
+        (1, "M", t(2, 2), 10), (1, "M", t(2, 3), 10),
+        (1, "N", t(2, 3), 7),
+        (2, "M", t(2, 4), 10),
+    ]
+    events = spark.createDataFrame(rows, "batch_id bigint, meter_id string, ts timestamp, register int")
+    got = sorted(
+        (r.batch_id, r.meter_id, r.register, r.first_ts, r.last_ts, r.readings)
+        for r in M.register_runs(events, ["batch_id", "meter_id"], 2).collect()
+    )
+    naive = lambda *a: t(*a).replace(tzinfo=None)
+    assert got == [
+        (1, "M", 10, naive(1, 22), naive(2, 0), 3),
+        (1, "M", 10, naive(2, 2), naive(2, 3), 2),
+    ]
