@@ -51,3 +51,40 @@ def test_partition_count_does_not_change_results(spark, sf01, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert same_bag(a, b)
+
+
+def test_merge_keeps_undelivered_days_out_of_the_shuffle(spark):
+    import datetime as dt
+    import os
+    import tempfile
+    from decimal import Decimal
+
+    from hydrolens.operators import ingest as I
+    from hydrolens.schemas import METER_READINGS
+
+    utc = dt.timezone.utc
+    day = lambda d: dt.datetime(2025, 5, d, 8, tzinfo=utc)
+    # Made-up stored readings on three days and one delivered row on the last.
+    stored = spark.createDataFrame(
+        [("M1", day(d), 1, "A", "Manual", d, 1, dt.date(2024, 1, 1), Decimal("1.00")) for d in (1, 2, 3)],
+        METER_READINGS,
+    )
+    loaded = spark.createDataFrame(
+        [(dt.datetime(2025, 6, 1, tzinfo=utc), 7, "f", 0, "M1", day(3), 2, "B", "Manual", 30, 2,
+          dt.date(2024, 1, 1), Decimal("2.00"))],
+        "arrived_at timestamp, batch_id bigint, file string, pos int, meter_id string, ts timestamp, "
+        "antenna int, model string, status string, register int, consumption int, installed_on date, "
+        "charge_usd decimal(12,2)",
+    )
+    merged = I.merge_readings(stored, loaded)
+    got = sorted((r.ts.day, r.register, r.model) for r in merged.collect())
+    assert got == [(1, 1, "A"), (2, 2, "A"), (3, 30, "B")]
+    plan = plan_text(merged)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+    out = os.path.join(tempfile.mkdtemp(prefix="readings-"), "t")
+    I.write_readings(merged, out)
+    days = sorted(d for d in os.listdir(out) if d.startswith("day="))
+    assert days == ["day=2025-05-01", "day=2025-05-02", "day=2025-05-03"]
+    back = I.read_readings(spark, out)
+    assert sorted((r.ts.day, r.register) for r in back.collect()) == [(1, 1), (2, 2), (3, 30)]
