@@ -79,13 +79,13 @@ def all_snapshots(feed: DataFrame, contracts: DataFrame) -> DataFrame:
 def export_all_snapshots(feed: DataFrame, contracts: DataFrame, out: str) -> DataFrame:
     """Write one JSON folder per snapshot label under ``out`` and read them back.
 
-    Rows are range-partitioned on (label, contract) before the write, so each
-    task writes one or a few labels' folders instead of a small file into
-    every folder, while a busy label (one of the three daily reading slots
-    holds a third of a day) is still split across tasks.
+    Rows are rebalanced on the label before the write, so each label's folder
+    is written by one task instead of a small file per task, while adaptive
+    execution splits a busy label (one of the three daily reading slots holds
+    a third of a day) over several tasks.
     """
     snaps = all_snapshots(feed, contracts)
-    snaps.repartitionByRange("snapshot", "contract_id").write.mode("errorifexists").partitionBy("snapshot").json(out)
+    snaps.hint("rebalance", "snapshot").write.mode("errorifexists").partitionBy("snapshot").json(out)
     spark: SparkSession = contracts.sparkSession
     back = spark.read.schema(ALL_SNAPSHOTS_SCHEMA).json(out)
     return back.select("snapshot", "contract_id", "readings")

@@ -102,15 +102,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_readings(readings: DataFrame, path: str) -> None:
     """Write readings partitioned by reading day.
 
-    Rows are range-partitioned on (day, ts, meter_id) so that each task
-    writes a contiguous run of one or two days (few files per day) while a
-    busy day, or one busy meter within it, is still split across tasks; each
-    file is sorted by time and meter so a slice at one time reads few row
-    groups.
+    A rebalance on the day column hashes each day to one task, so a day is
+    written as few files; adaptive execution then splits a day larger than
+    the advisory partition size over several tasks and packs small days
+    together, so a busy day never lands whole in one task. Each file is
+    sorted by time and meter so a slice at one time reads few row groups.
     """
     with_day = readings.withColumn("day", F.to_date("ts"))
-    ranged = with_day.repartitionByRange("day", "ts", "meter_id").sortWithinPartitions("ts", "meter_id")
-    write_table(ranged, path, ["day"])
+    balanced = with_day.hint("rebalance", "day").sortWithinPartitions("ts", "meter_id")
+    write_table(balanced, path, ["day"])
 
 
 def read_readings(spark, path: str) -> DataFrame:

@@ -15,11 +15,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     Timestamps are UTC instants; every day bucket and every formatted time is
     computed in UTC, so the session zone is fixed here rather than trusted.
     Adaptive execution is switched on so that joins against small runtime
-    results become broadcasts and skewed join partitions are split.
+    results become broadcasts, skewed join partitions are split, and a
+    rebalance before a partitioned write splits an oversized partition value.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
     return spark
 
 
