@@ -1,10 +1,12 @@
 """Checkpointed incremental loading of reading deliveries.
 
-The feed folder receives delivery batches as Parquet files (one or more per
-batch; a batch never spans two micro-batches when files are taken one at a
-time). Each micro-batch is validated on its own, because every duplicate and
-readability rule is scoped to a delivered file, and its outputs are written
-under a folder named by the micro-batch id with overwrite. A micro-batch that
+The feed folder receives delivery batches as Parquet files, each delivered
+file's records inside one Parquet file. Each micro-batch takes up to
+``files_per_batch`` of them and is validated on its own: every duplicate and
+readability rule is scoped to a delivered file, so how files are grouped into
+micro-batches does not change any outcome, and larger groups only spread the
+fixed cost of a trigger. Outputs are written under a folder named by the
+micro-batch id with overwrite. A micro-batch that
 is replayed after a failure therefore rewrites the same folder with the same
 rows instead of adding them twice, and never sees its own rows as stored.
 
@@ -45,7 +47,7 @@ def _load_batch(out: str):
 
 
 def start_incremental(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
     """Start the loader over ``feed_dir``, writing per-batch outputs under ``out``."""
     stream = (
         spark.readStream.schema(FEED)
