@@ -132,3 +132,21 @@ def test_reload_changes_nothing(spark, feed):
     twice = I.merge_readings(once, R.valid_rows(R.classify(feed)))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == 5
+
+
+def test_bloom_filter_against_exact_flags_on_the_whole_feed(spark, sf01):
+    from pyspark.sql import functions as F
+    from hydrolens.plans import reports
+
+    exact = reports.flag_duplicates(spark, sf01).select("file", "pos", "dup")
+    approx = reports.approx_duplicate_filter(spark, sf01).select("file", "pos", "flagged")
+    both = exact.join(approx, ["file", "pos"], "full_outer")
+    per_file = both.groupBy("file").agg(
+        F.count_if(F.col("dup").isNull() | F.col("flagged").isNull()).alias("unmatched"),
+        F.count_if(F.col("dup") & ~F.col("flagged")).alias("missed"),
+        F.count_if(~F.col("dup")).alias("firsts"),
+        F.count_if(~F.col("dup") & F.col("flagged")).alias("false_flags"),
+    ).collect()
+    assert per_file
+    assert all(r.unmatched == 0 and r.missed == 0 for r in per_file)
+    assert all(r.false_flags <= 0.001 * r.firsts for r in per_file)
