@@ -252,8 +252,15 @@ def bloom_size(n: int, p: float) -> tuple[int, int]:
 
 
 def approx_duplicate_filter(feed: DataFrame, n: int = 1_000_000, p: float = 0.001) -> DataFrame:
+    """Per-file duplicate flags of the keyed feed records; see ``bloom_flags``."""
+    return bloom_flags(R.keyed_records(feed), n, p)
+
+
+def bloom_flags(keyed: DataFrame, n: int = 1_000_000, p: float = 0.001) -> DataFrame:
     """Per-file duplicate flags from a Bloom filter sized for ``n`` keys at rate ``p``.
 
+    ``keyed`` holds (file, pos, meter_id, ts) rows.
+
     The filter of each file is never built in one place. Each record's ``k``
     bit positions (double hashing of the key) are exploded; a bit is set
     before a record exactly when some earlier position of the file set it, so
@@ -263,7 +270,6 @@ def approx_duplicate_filter(feed: DataFrame, n: int = 1_000_000, p: float = 0.00
     flagged at the filter's false-positive rate.
     """
     m, k = bloom_size(n, p)
-    keyed = R.usable(feed).select("file", "pos", "meter_id", "ts")
     key = [F.col("meter_id"), F.col("ts").cast("bigint")]
     h1 = F.xxhash64(*key)
     h2 = F.hash(*key).cast("bigint")

@@ -115,15 +115,23 @@ def unreadable_files(keys: DataFrame) -> DataFrame:
     return keys.groupBy("file").agg((F.max("_bad") > 0).alias("unreadable"))
 
 
+def unreadable_by_file(parsed: DataFrame) -> DataFrame:
+    """Per file, whether any of its bodies is not well-formed JSON: one
+    map-side combined aggregate over the file column alone."""
+    return parsed.groupBy("file").agg((F.max((~F.col("well_formed")).cast("int")) > 0).alias("unreadable"))
+
+
 def with_unreadable(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Tag every row with whether its file is unreadable.
 
-    The per-file table is tiny next to the feed; adaptive execution turns
-    this join into a broadcast once its real size is known, and splits the
-    feed side if one file is very large.
+    With ``keys`` (a ``key_summary`` already needed for duplicates) the flag
+    is derived from it; otherwise it is aggregated per file directly. The
+    per-file table is tiny next to the feed; adaptive execution turns this
+    join into a broadcast once its real size is known, and splits the feed
+    side if one file is very large.
     """
-    keys = key_summary(parsed) if keys is None else keys
-    return parsed.join(unreadable_files(keys), "file", "left")
+    flags = unreadable_by_file(parsed) if keys is None else unreadable_files(keys)
+    return parsed.join(flags, "file", "left")
 
 
 def quarantine_reason() -> Column:
@@ -315,31 +323,49 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def flag_duplicates(feed: DataFrame) -> DataFrame:
-    """Keyed records with ``dup`` (earlier in the same file) and ``dup_global``
-    (earlier in (file, pos) order anywhere in the input)."""
-    keyed = usable(feed).select("file", "pos", "meter_id", "ts")
+def keyed_records(feed: DataFrame) -> DataFrame:
+    """(file, pos, meter_id, ts) of every record a load can key."""
+    return usable(feed).select("file", "pos", "meter_id", "ts")
+
+
+def duplicate_flags(keyed: DataFrame) -> DataFrame:
+    """``keyed_records`` rows with ``dup`` (earlier in the same file) and
+    ``dup_global`` (earlier in (file, pos) order anywhere in the input)."""
     local = with_file_duplicates(keyed)
     return flag_earlier(local, KEY, ["file", "pos"], "dup_global").select(
         "file", "pos", "meter_id", "ts", "dup", "dup_global"
     )
 
 
-def flag_repeated_register(feed: DataFrame) -> DataFrame:
-    """Keyed records whose register repeats an earlier one of the same meter.
+def flag_duplicates(feed: DataFrame) -> DataFrame:
+    """Keyed records with ``dup`` and ``dup_global``; see ``duplicate_flags``."""
+    return duplicate_flags(keyed_records(feed))
+
 
-    Only records whose Lectura is a JSON number take part. A stuck meter
-    repeats one register for a large share of the feed, so the first position
-    per (meter, register) is a map-side combined aggregate, not a window.
+def register_records(feed: DataFrame) -> DataFrame:
+    """(file, pos, meter_id, register) of keyed records whose Lectura is a JSON number."""
+    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
+    return rows.select("file", "pos", "meter_id", F.col("n_register").alias("register"))
+
+
+def repeated_registers(rows: DataFrame) -> DataFrame:
+    """``register_records`` rows with ``repeated``: the same (meter, register)
+    occurs at an earlier (file, pos).
+
+    A stuck meter repeats one register for a large share of the feed, so the
+    first position per (meter, register) is a map-side combined aggregate,
+    not a window.
     """
-    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull()).select(
-        "file", "pos", "meter_id", F.col("n_register").alias("register")
-    )
     return flag_earlier(rows, ["meter_id", "register"], ["file", "pos"], "repeated").select(
         "file", "pos", "meter_id", "register", "repeated"
     )
 
 
+def flag_repeated_register(feed: DataFrame) -> DataFrame:
+    """Keyed records whose register repeats an earlier one of the same meter."""
+    return repeated_registers(register_records(feed))
+
+
 def register_events(feed: DataFrame) -> DataFrame:
     """One register per (batch_id, meter_id, ts) from records a load can key
     whose Lectura is a JSON number: the value of the first delivered copy in

@@ -21,7 +21,7 @@ from hydrolens.operators import metering as M
 from hydrolens.operators import readings as R
 from hydrolens.operators import search as S
 from hydrolens.session import prepare, run_dir
-from hydrolens.sources.tables import read_feed, read_table
+from hydrolens.sources.tables import read_feed, read_table, staged
 
 # Report parameters.
 REPORT_TIME = "2025-05-20 08:00:00"
@@ -378,26 +378,34 @@ def audit_readings(spark: SparkSession, root: str) -> DataFrame:
     return R.audit_readings(spark.read.parquet(out))
 
 
+def _staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under a new run folder and read back, so that the
+    feed's JSON is parsed once however many branches read the result."""
+    return staged(df, f"{run_dir(spark, name)}/stage")
+
+
 def approx_duplicate_filter(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return I.approx_duplicate_filter(_feed(spark, root), 1_000_000, 0.001)
+    keyed = _staged(spark, R.keyed_records(_feed(spark, root)), "approx_duplicate_filter")
+    return I.bloom_flags(keyed, 1_000_000, 0.001)
 
 
 def flag_duplicates(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return R.flag_duplicates(_feed(spark, root))
+    return R.duplicate_flags(_staged(spark, R.keyed_records(_feed(spark, root)), "flag_duplicates"))
 
 
 def flag_repeated_register(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return R.flag_repeated_register(_feed(spark, root))
+    return R.repeated_registers(_staged(spark, R.register_records(_feed(spark, root)), "flag_repeated_register"))
 
 
 def stuck_meter_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery batch and meter, runs of two or more consecutive readings
     (in time order) that repeat one register: meters that resend one value."""
     prepare(spark)
-    return M.register_runs(R.register_events(_feed(spark, root)), ["batch_id", "meter_id"], 2)
+    events = _staged(spark, R.register_events(_feed(spark, root)), "stuck_meter_report")
+    return M.register_runs(events, ["batch_id", "meter_id"], 2)
 
 
 def late_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,15 @@ def spread(df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, root: str, name: str = "reading_feed") -> DataFrame:
     """A delivery table (reading_feed or contract_feed), spread for parsing."""
     return spread(read_table(spark, root, name))
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a new folder) and read it back.
+
+    Used where later steps read one intermediate result several times (an
+    aggregate joined back to its own input): the intermediate, typically a
+    narrow projection of parsed JSON, is computed once instead of once per
+    branch, and the lineage of what follows starts at the written files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
