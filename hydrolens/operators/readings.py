@@ -143,12 +143,22 @@ def quarantine_reason() -> Column:
     )
 
 
-def usable(feed: DataFrame) -> DataFrame:
-    """Parsed rows that a load can key: readable file, object, meter and time."""
-    tagged = with_unreadable(parse_records(feed))
+# Columns of ``parse_records`` that decide whether a record can be keyed.
+PARSED_KEY_COLUMNS = ["file", "pos", "meter_id", "ts", "keyed", "well_formed"]
+
+
+def usable_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of a parsed feed (at least ``PARSED_KEY_COLUMNS``) that a load
+    can key: readable file, object, meter and time."""
+    tagged = with_unreadable(parsed)
     return tagged.filter(~F.coalesce(F.col("unreadable"), F.lit(False)) & F.col("keyed"))
 
 
+def usable(feed: DataFrame) -> DataFrame:
+    """Parsed feed records that a load can key."""
+    return usable_rows(parse_records(feed))
+
+
 def first_positions(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """Smallest ``order`` tuple per key, as column ``name`` (map-side combined)."""
     if len(order) == 1:
@@ -325,7 +335,12 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def keyed_records(feed: DataFrame) -> DataFrame:
     """(file, pos, meter_id, ts) of every record a load can key."""
-    return usable(feed).select("file", "pos", "meter_id", "ts")
+    return keyed_from(parse_records(feed))
+
+
+def keyed_from(parsed: DataFrame) -> DataFrame:
+    """``keyed_records`` of an already parsed (or staged) feed."""
+    return usable_rows(parsed).select("file", "pos", "meter_id", "ts")
 
 
 def duplicate_flags(keyed: DataFrame) -> DataFrame:
@@ -342,9 +357,18 @@ def flag_duplicates(feed: DataFrame) -> DataFrame:
     return duplicate_flags(keyed_records(feed))
 
 
+# Parsed columns that the register reports read.
+PARSED_REGISTER_COLUMNS = [*PARSED_KEY_COLUMNS, "k_register", "n_register"]
+
+
 def register_records(feed: DataFrame) -> DataFrame:
     """(file, pos, meter_id, register) of keyed records whose Lectura is a JSON number."""
-    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
+    return register_records_from(parse_records(feed))
+
+
+def register_records_from(parsed: DataFrame) -> DataFrame:
+    """``register_records`` of an already parsed (or staged) feed."""
+    rows = usable_rows(parsed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
     return rows.select("file", "pos", "meter_id", F.col("n_register").alias("register"))
 
 
@@ -373,7 +397,12 @@ def register_events(feed: DataFrame) -> DataFrame:
     times is reduced before the shuffle; after it, one meter has at most one
     row per minute of a batch.
     """
-    rows = usable(feed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
+    return register_events_from(parse_records(feed))
+
+
+def register_events_from(parsed: DataFrame) -> DataFrame:
+    """``register_events`` of an already parsed (or staged) feed."""
+    rows = usable_rows(parsed).filter(numeric_kind(F.col("k_register")) & F.col("n_register").isNotNull())
     return rows.groupBy("batch_id", "meter_id", "ts").agg(
         F.min_by("n_register", F.struct("file", "pos")).alias("register")
     )

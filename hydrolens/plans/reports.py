@@ -378,34 +378,39 @@ def audit_readings(spark: SparkSession, root: str) -> DataFrame:
     return R.audit_readings(spark.read.parquet(out))
 
 
-def _staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under a new run folder and read back, so that the
-    feed's JSON is parsed once however many branches read the result."""
-    return staged(df, f"{run_dir(spark, name)}/stage")
+def _parsed_once(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
+    """The feed's parsed ``columns`` for every record, written once under a
+    new run folder and read back: the JSON is parsed once, and the per-file
+    readability check and the per-key steps that follow read the narrow
+    written columns instead of re-parsing the feed in each branch."""
+    parsed = R.parse_records(_feed(spark, root)).select(*columns)
+    return staged(parsed, f"{run_dir(spark, name)}/parsed")
 
 
 def approx_duplicate_filter(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    keyed = _staged(spark, R.keyed_records(_feed(spark, root)), "approx_duplicate_filter")
-    return I.bloom_flags(keyed, 1_000_000, 0.001)
+    parsed = _parsed_once(spark, root, "approx_duplicate_filter", R.PARSED_KEY_COLUMNS)
+    return I.bloom_flags(R.keyed_from(parsed), 1_000_000, 0.001)
 
 
 def flag_duplicates(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return R.duplicate_flags(_staged(spark, R.keyed_records(_feed(spark, root)), "flag_duplicates"))
+    parsed = _parsed_once(spark, root, "flag_duplicates", R.PARSED_KEY_COLUMNS)
+    return R.duplicate_flags(R.keyed_from(parsed))
 
 
 def flag_repeated_register(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return R.repeated_registers(_staged(spark, R.register_records(_feed(spark, root)), "flag_repeated_register"))
+    parsed = _parsed_once(spark, root, "flag_repeated_register", R.PARSED_REGISTER_COLUMNS)
+    return R.repeated_registers(R.register_records_from(parsed))
 
 
 def stuck_meter_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery batch and meter, runs of two or more consecutive readings
     (in time order) that repeat one register: meters that resend one value."""
     prepare(spark)
-    events = _staged(spark, R.register_events(_feed(spark, root)), "stuck_meter_report")
-    return M.register_runs(events, ["batch_id", "meter_id"], 2)
+    parsed = _parsed_once(spark, root, "stuck_meter_report", ["batch_id", *R.PARSED_REGISTER_COLUMNS])
+    return M.register_runs(R.register_events_from(parsed), ["batch_id", "meter_id"], 2)
 
 
 def late_readings(spark: SparkSession, root: str) -> DataFrame:
