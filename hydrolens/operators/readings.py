@@ -65,7 +65,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
     meter id and a reading time of the right shape).
     """
     # The parse runs inside a generator so that later filters on fields of
-    # ``v`` cannot be pushed beneath it and re-parse the text per reference.
+    # ``v`` cannot be pushed beneath it and re-parse the text for each use.
     df = feed.select("*", F.explode(F.array(J.parse(F.col("body")))).alias("v"))
     v = F.col("v")
     cols = [
