@@ -19,11 +19,16 @@ late readings are always accepted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from hydrolens.operators import ingest as I
 from hydrolens.operators import readings as R
+from hydrolens.operators.lookup_tables import bounded_broadcast
 from hydrolens.schemas import FEED, IOT_ERRORS
 
 OUTPUTS = ("valid", "errors", "quarantine", "summary")
@@ -39,8 +44,10 @@ def _load_batch(out: str):
                 "quarantine": R.quarantine_rows(classified),
                 "summary": I.ingest_summary(classified).coalesce(1),
             }
+            # A letter first, so the folder value is always read back as text.
+            attempt = "a" + uuid.uuid4().hex
             for name, df in parts.items():
-                df.write.mode("overwrite").parquet(f"{out}/{name}/epoch={epoch_id}")
+                df.write.mode("errorifexists").parquet(f"{out}/{name}/epoch={epoch_id}/attempt={attempt}")
         finally:
             classified.unpersist()
     return run
@@ -67,9 +74,27 @@ def _part(spark: SparkSession, out: str, name: str) -> str | None:
     return path if fs.exists(p) else None
 
 
+def one_attempt(df: DataFrame) -> DataFrame:
+    """Rows of the smallest attempt id of every epoch, without the two
+    folder columns. The (epoch, attempt) table has one row per written
+    attempt, a few per micro-batch, and is broadcast after a size check."""
+    chosen = df.select("epoch", "attempt").distinct().groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return df.join(bounded_broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+
+
+def _read_part(spark: SparkSession, out: str, name: str, schema=None) -> DataFrame | None:
+    path = _part(spark, out, name)
+    if path is None:
+        return None
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        folders = [StructField("epoch", IntegerType()), StructField("attempt", StringType())]
+        reader = reader.schema(StructType([*schema.fields, *folders]))
+    return one_attempt(reader.parquet(path))
+
+
 def loaded_valid(spark: SparkSession, out: str) -> DataFrame | None:
-    path = _part(spark, out, "valid")
-    return spark.read.parquet(path) if path else None
+    return _read_part(spark, out, "valid")
 
 
 def incremental_readings(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
@@ -77,17 +102,15 @@ def incremental_readings(spark: SparkSession, out: str, stored: DataFrame) -> Da
     valid = loaded_valid(spark, out)
     if valid is None:
         return stored
-    return I.merge_readings(stored, valid.drop("epoch"))
+    return I.merge_readings(stored, valid)
 
 
 def incremental_errors(spark: SparkSession, out: str, stored_errors: DataFrame) -> DataFrame:
-    path = _part(spark, out, "errors")
-    if path is None:
+    new = _read_part(spark, out, "errors", IOT_ERRORS)
+    if new is None:
         return stored_errors.distinct()
-    new = spark.read.schema(IOT_ERRORS).parquet(path)
     return I.union_errors(stored_errors, new)
 
 
 def incremental_quarantine(spark: SparkSession, out: str) -> DataFrame | None:
-    path = _part(spark, out, "quarantine")
-    return spark.read.parquet(path).drop("epoch") if path else None
+    return _read_part(spark, out, "quarantine")

@@ -150,3 +150,24 @@ def test_bloom_filter_against_exact_flags_on_the_whole_feed(spark, sf01):
     assert per_file
     assert all(r.unmatched == 0 and r.missed == 0 for r in per_file)
     assert all(r.false_flags <= 0.001 * r.firsts for r in per_file)
+
+
+def test_replayed_micro_batch_is_counted_once(spark, feed, tmp_path):
+    from hydrolens.streaming import incremental as S
+
+    out = str(tmp_path / "out")
+    run = S._load_batch(out)
+    run(feed, 0)
+    run(feed, 0)  # the same micro-batch again, as after a failure
+    stored = spark.createDataFrame([], R.valid_rows(R.classify(feed)).select(*I.READING_COLUMNS).schema)
+    once = I.merge_readings(stored, R.valid_rows(R.classify(feed)))
+    assert sorted(map(tuple, S.incremental_readings(spark, out, stored).collect())) == sorted(
+        map(tuple, once.collect())
+    )
+    errors = R.error_rows(R.classify(feed)).distinct()
+    empty_errors = spark.createDataFrame([], errors.schema)
+    assert sorted(map(tuple, S.incremental_errors(spark, out, empty_errors).collect())) == sorted(
+        map(tuple, errors.collect())
+    )
+    quarantine = S.incremental_quarantine(spark, out)
+    assert quarantine.count() == R.quarantine_rows(R.classify(feed)).count()
