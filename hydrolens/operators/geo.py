@@ -41,32 +41,46 @@ def _cell(v, cell: float):
     return F.floor(v / F.lit(cell)).cast("bigint")
 
 
+def outlines(boundaries: DataFrame) -> DataFrame:
+    """(outline, district, ring): the stored name (unique) as the outline's
+    id and the name stripped and upper-cased as its district."""
+    return boundaries.select(F.col("name").alias("outline"), district_key(F.col("name")).alias("district"), "ring")
+
+
 def outline_cells(boundaries: DataFrame, cell: float = INDEX_CELL) -> DataFrame:
-    """(district, ring, cell_lat, cell_lon) for every grid cell an outline's
-    box touches, padded by the edge tolerance."""
+    """(outline, district, cell_lat, cell_lon) for every grid cell an
+    outline's box touches, padded by the edge tolerance. Rings are not
+    repeated per cell."""
     ext = ring_extent(F.col("ring"))
     pad = EDGE_TOLERANCE
-    b = boundaries.select(district_key(F.col("name")).alias("district"), "ring", *[c.alias(n) for n, c in ext.items()])
+    b = outlines(boundaries).select("outline", "district", *[c.alias(n) for n, c in ext.items()])
     return b.select(
-        "district", "ring",
+        "outline", "district",
         F.explode(F.sequence(_cell(F.col("min_lat") - pad, cell), _cell(F.col("max_lat") + pad, cell))).alias("cell_lat"),
         "min_lon", "max_lon",
     ).select(
-        "district", "ring", "cell_lat",
+        "outline", "district", "cell_lat",
         F.explode(F.sequence(_cell(F.col("min_lon") - pad, cell), _cell(F.col("max_lon") + pad, cell))).alias("cell_lon"),
     )
 
 
 def containing_pairs(points: DataFrame, boundaries: DataFrame, edges_inside: bool,
                      cell: float = INDEX_CELL) -> DataFrame:
-    """(point columns..., district) for every outline containing the point."""
+    """(point columns..., district) for every outline containing the point.
+
+    Points meet the narrow cell index first (an equi-join on the cell), and
+    only the (point, outline) candidates pick up the ring for the exact test.
+    Both lookup sides are broadcast after a row-count check; the ring travels
+    once per outline, not once per cell.
+    """
     pts = has_location(points).withColumn("cell_lat", _cell(F.col("lat"), cell)).withColumn(
         "cell_lon", _cell(F.col("lon"), cell)
     )
     cells = bounded_broadcast(outline_cells(boundaries, cell))
-    cand = pts.join(cells, ["cell_lat", "cell_lon"], "inner")
+    rings = bounded_broadcast(outlines(boundaries).select("outline", "ring"))
+    cand = pts.join(cells, ["cell_lat", "cell_lon"], "inner").join(rings, "outline", "inner")
     hit = contains(F.col("ring"), F.col("lon"), F.col("lat"), edges_inside)
-    return cand.filter(hit).drop("ring", "cell_lat", "cell_lon")
+    return cand.filter(hit).drop("ring", "cell_lat", "cell_lon", "outline")
 
 
 def assign_district(contracts: DataFrame, boundaries: DataFrame) -> DataFrame:
