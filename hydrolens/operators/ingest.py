@@ -75,7 +75,13 @@ def load_errors(feed: DataFrame, stored_errors: DataFrame) -> DataFrame:
 
 def ingest_summary(classified: DataFrame) -> DataFrame:
     """Files, records, valid rows, errors (before repeats collapse) and
-    quarantined records per file, plus a total row with ``file`` NULL."""
+    quarantined records per file, plus a total row with ``file`` NULL.
+
+    The feed is aggregated per file once; a rollup over those per-file rows
+    (one per file) adds the total, so the classified feed is read by one
+    branch only.
+    """
+    counts = ("records", "valid", "errors", "quarantined", "unreadable")
     per_file = classified.groupBy("file").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("outcome") == R.VALID).alias("valid"),
@@ -83,13 +89,7 @@ def ingest_summary(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == R.QUARANTINE).alias("quarantined"),
         F.max(F.coalesce(F.col("reason") == R.UNREADABLE_FILE, F.lit(False)).cast("bigint")).alias("unreadable"),
     )
-    total = per_file.agg(
-        F.lit(None).cast("string").alias("file"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("records", "valid", "errors", "quarantined", "unreadable")],
-    )
-    return per_file.select(
-        "file", *[F.col(c).cast("bigint").alias(c) for c in ("records", "valid", "errors", "quarantined", "unreadable")]
-    ).unionByName(total)
+    return per_file.rollup("file").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]).select("file", *counts)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -260,9 +260,10 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
     from the parsed record before the duplicate join, so that the raw text
     and VARIANT never travel through that shuffle.
 
-    The feed is read twice: once for the per-key summary (first position,
-    malformed bodies) and once for the rows, which are joined to the per-file
-    flag and then to the first position of their key.
+    The rows are joined to a per-file readability flag (an aggregate over the
+    file column alone) and to the first keyed position of their key (an
+    aggregate per file, meter and time); both aggregates are combined
+    map-side before their shuffles.
     """
     extra = extra or {}
     stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
@@ -272,7 +273,7 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
         *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "body", *TYPED,
         status_outcome().alias("status_outcome"), *[c.alias(n) for n, c in extra.items()],
     )
-    rows = rows.join(unreadable_files(keys), "file", "left")
+    rows = rows.join(unreadable_by_file(parsed), "file", "left")
     quarantined = F.coalesce(F.col("unreadable"), F.lit(False)) | ~F.col("keyed")
     rows = rows.select(
         "*", quarantined.alias("_q"),
