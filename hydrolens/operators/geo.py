@@ -88,10 +88,8 @@ def assign_district(contracts: DataFrame, boundaries: DataFrame) -> DataFrame:
     contract inside none, or without a location, gets one row with NULL."""
     pts = contracts.select("contract_id", "lat", "lon")
     hits = containing_pairs(pts, boundaries, edges_inside=False).select("contract_id", "district")
-    misses = contracts.select("contract_id").join(hits, "contract_id", "left_anti").withColumn(
-        "district", F.lit(None).cast("string")
-    )
-    return hits.unionByName(misses)
+    # A left join gives each contract its containing outlines, or one NULL row.
+    return contracts.select("contract_id").join(hits, "contract_id", "left")
 
 
 def contracts_in_district(contracts: DataFrame, boundaries: DataFrame, name: str) -> DataFrame:

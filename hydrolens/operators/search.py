@@ -150,13 +150,8 @@ def identify_contracts(terms: DataFrame, contracts: DataFrame, readings: DataFra
     matches = tier_matches(terms, contracts).select("t", "contract_id")
     nested = nest_readings(contract_readings(contracts, readings, ts), ["contract_id"])
     kept = matches.join(nested, "contract_id", "inner")
-    searches = trimmed_terms(terms)
-    found = searches.join(kept, "t", "inner").select("search_id", "contract_id", "readings")
-    missing = searches.join(kept.select("t").distinct(), "t", "left_anti").select(
-        "search_id", F.lit(None).cast("string").alias("contract_id"),
-        F.lit(None).cast(nested.schema["readings"].dataType).alias("readings"),
-    )
-    return found.unionByName(missing)
+    # A left join gives each search its kept contracts, or one row of NULLs.
+    return trimmed_terms(terms).join(kept, "t", "left").select("search_id", "contract_id", "readings")
 
 
 def readings_for_meters(readings: DataFrame, meters: DataFrame, ts: str) -> DataFrame:
