@@ -106,11 +106,14 @@ def upsert_contracts(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """
     order = [c for c in ("arrived_at", "batch_id", "file", "pos") if c in cleaned.columns]
     payload = [c for c in CONTRACT_COLUMNS if c != "contract_id"]
-    winners = cleaned.groupBy("contract_id").agg(
-        F.max_by(F.struct(*payload), F.struct(*order)).alias("w")
-    ).select("contract_id", *[F.col(f"w.{c}").alias(c) for c in payload])
-    kept = stored.select(*CONTRACT_COLUMNS).join(winners.select("contract_id"), "contract_id", "left_anti")
-    return kept.unionByName(winners.select(*CONTRACT_COLUMNS))
+    winners = cleaned.groupBy("contract_id").agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_new"))
+    # One full outer join on the id: a delivered row replaces the stored one,
+    # stored ids without a delivery keep their row.
+    joined = stored.select("contract_id", F.struct(*payload).alias("_old")).join(winners, "contract_id", "full_outer")
+    row = F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
+    return joined.select("contract_id", row.alias("_row")).select(
+        "contract_id", *[F.col(f"_row.{c}").alias(c) for c in payload]
+    )
 
 
 def meters_or_empty(c: Column) -> Column:
