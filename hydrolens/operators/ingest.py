@@ -63,9 +63,19 @@ def merge_readings(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def union_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The error set: (meter_id, ts, error_type) compared exactly, no repeats."""
+    """The error set: (meter_id, ts, error_type) compared exactly, no repeats.
+
+    The stored set holds no row twice, so it is kept as it is and only the
+    new errors not already stored are appended. New errors are de-duplicated
+    (map-side combined) and compared only with stored errors of the days they
+    fall on; stored errors of other days are never shuffled.
+    """
     cols = ["meter_id", "ts", "error_type"]
-    return stored.select(*cols).unionByName(new.select(*cols)).distinct()
+    fresh = new.select(*cols).distinct()
+    days = bounded_broadcast(fresh.select(F.to_date("ts").alias("_day")).distinct(), DAY_ROWS)
+    on_days = stored.select(*cols).withColumn("_day", F.to_date("ts")).join(days, "_day", "left_semi").drop("_day")
+    added = fresh.join(on_days, cols, "left_anti")
+    return stored.select(*cols).unionByName(added)
 
 
 def load_errors(feed: DataFrame, stored_errors: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def incremental_readings(spark: SparkSession, out: str, stored: DataFrame) -> Da
 def incremental_errors(spark: SparkSession, out: str, stored_errors: DataFrame) -> DataFrame:
     new = _read_part(spark, out, "errors", IOT_ERRORS)
     if new is None:
-        return stored_errors.distinct()
+        return stored_errors.select("meter_id", "ts", "error_type")
     return I.union_errors(stored_errors, new)
 
 
