@@ -150,7 +150,8 @@ def batch_order(df: DataFrame):
 
 
 def stored_keys_on_days(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct stored (meter_id, ts) on the reading days present in ``keys``.
+    """Stored (meter_id, ts) on the reading days present in ``keys``; the
+    stored table holds one row per key, so these are distinct.
 
     Only a stored key on a delivered day can collide with a delivered key, so
     the stored table is cut down by a broadcast semi-join on the
@@ -159,7 +160,7 @@ def stored_keys_on_days(stored: DataFrame, keys: DataFrame) -> DataFrame:
     days = bounded_broadcast(keys.select(F.to_date("ts").alias("_day")).distinct(), DAY_ROWS)
     return (
         stored.select("meter_id", "ts").withColumn("_day", F.to_date("ts"))
-        .join(days, "_day", "left_semi").select("meter_id", "ts").distinct()
+        .join(days, "_day", "left_semi").select("meter_id", "ts")
     )
 
 

@@ -156,4 +156,4 @@ def identify_contracts(terms: DataFrame, contracts: DataFrame, readings: DataFra
 
 def readings_for_meters(readings: DataFrame, meters: DataFrame, ts: str) -> DataFrame:
     """Readings at ``ts`` whose meter is in the ``meter_id`` column of ``meters``."""
-    return slice_at(readings, ts).join(meters.select("meter_id").distinct(), "meter_id", "left_semi")
+    return slice_at(readings, ts).join(meters.select("meter_id"), "meter_id", "left_semi")
