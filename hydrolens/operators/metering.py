@@ -248,6 +248,21 @@ def flat_register_meters(readings: DataFrame) -> DataFrame:
     )
 
 
+def meter_model_changes(readings: DataFrame) -> DataFrame:
+    """Readings whose meter model differs from the meter's previous reading
+    with a known model: a device swap, with the old and new model.
+
+    Readings with a null or blank model are skipped, so a missing model is
+    not read as a swap. The previous reading comes from ``with_previous``,
+    which keeps every window group to one meter-day.
+    """
+    known = readings.filter(F.col("model").isNotNull() & (F.col("model") != "")).select("meter_id", "ts", "model")
+    r = with_previous(known, ["model"])
+    return r.filter(F.col("prev_model").isNotNull() & (F.col("model") != F.col("prev_model"))).select(
+        "meter_id", "ts", "prev_ts", F.col("prev_model").alias("old_model"), F.col("model").alias("new_model")
+    )
+
+
 def register_gaps(readings: DataFrame) -> DataFrame:
     """Readings whose consumption differs from the register's change since the
     meter's previous reading (a missed period or an inconsistent delivery)."""

@@ -487,6 +487,12 @@ def zone_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
     return M.zone_daily_consumption(_contracts(spark, root), _readings(spark, root))
 
 
+def meter_model_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Device swaps in the stored history: model changes between readings."""
+    prepare(spark)
+    return M.meter_model_changes(_readings(spark, root))
+
+
 def daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
     """Fault records per stored reading per zone and UTC day."""
     prepare(spark)

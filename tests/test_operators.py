@@ -256,3 +256,13 @@ def test_register_runs_cross_days_and_restart_after_a_change(spark):
         (1, "M", 10, naive(1, 22), naive(2, 0), 3),
         (1, "M", 10, naive(2, 2), naive(2, 3), 2),
     ]
+
+
+def test_model_changes_skip_blank_models_and_cross_days(spark):
+    t = lambda d, h: dt.datetime(2025, 5, d, h, tzinfo=UTC)
+    rows = [("M", t(d, h), 1, m, "Manual", 0, 1, INSTALLED, None)
+            for d, h, m in [(1, 0, "A"), (1, 8, None), (1, 16, ""), (2, 0, "B"), (2, 8, "B"), (3, 0, "A")]]
+    rows.append(("N", t(1, 0), 1, "A", "Manual", 0, 1, INSTALLED, None))
+    got = sorted((r.meter_id, r.ts.day, r.ts.hour, r.prev_ts.day, r.old_model, r.new_model)
+                 for r in M.meter_model_changes(spark.createDataFrame(rows, METER_READINGS)).collect())
+    assert got == [("M", 2, 0, 1, "A", "B"), ("M", 3, 0, 2, "B", "A")]
