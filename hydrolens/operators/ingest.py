@@ -230,6 +230,30 @@ def late_readings(feed: DataFrame, hours: int = 48) -> DataFrame:
     )
 
 
+# Rank accuracy of the delay quantiles: a returned quantile lies within
+# 1/DELAY_ACCURACY of the requested rank.
+DELAY_ACCURACY = 10_000
+
+
+def delivery_delay_profile(feed: DataFrame, accuracy: int = DELAY_ACCURACY) -> DataFrame:
+    """Per delivery batch, how long after their reading time keyed records
+    arrived, in hours: count, minimum, median, 95th percentile and maximum.
+
+    The quantiles are ``percentile_approx`` sketches, merged map-side, so a
+    batch holding a large share of the feed is never sorted in one task;
+    each lies within ``1/accuracy`` of its rank. Minimum and maximum are exact.
+    """
+    keyed = R.usable(feed).select("batch_id", "arrived_at", "ts")
+    hours = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(3600 * 1_000_000)
+    q = F.percentile_approx(hours, [0.5, 0.95], accuracy)
+    return keyed.withColumn("h", hours).groupBy("batch_id").agg(
+        F.count("*").alias("records"), F.min("h").alias("min_hours"), q.alias("_q"), F.max("h").alias("max_hours")
+    ).select(
+        "batch_id", "records", "min_hours", F.col("_q")[0].alias("median_hours"),
+        F.col("_q")[1].alias("p95_hours"), "max_hours",
+    )
+
+
 UNKNOWN_MODEL = "DESCONOCIDO"
 
 

@@ -418,6 +418,12 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
     return I.late_readings(_feed(spark, root), 48)
 
 
+def delivery_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay of keyed records per delivery batch, in hours."""
+    prepare(spark)
+    return I.delivery_delay_profile(_feed(spark, root))
+
+
 def error_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return I.error_rate_by_model(_feed(spark, root))

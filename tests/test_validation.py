@@ -171,3 +171,28 @@ def test_replayed_micro_batch_is_counted_once(spark, feed, tmp_path):
     )
     quarantine = S.incremental_quarantine(spark, out)
     assert quarantine.count() == R.quarantine_rows(R.classify(feed)).count()
+
+
+def test_delay_profile_against_exact_quantiles(spark, sf01):
+    import math
+
+    from hydrolens.plans import reports
+    from hydrolens.sources.tables import read_feed
+
+    got = {r.batch_id: r for r in reports.delivery_delay_profile(spark, sf01).collect()}
+    keyed = R.usable(read_feed(spark, sf01)).select("batch_id", "arrived_at", "ts").collect()
+    lags = {}
+    for r in keyed:
+        lags.setdefault(r.batch_id, []).append((r.arrived_at - r.ts).total_seconds() / 3600)
+    assert set(got) == set(lags)
+    eps = 1 / I.DELAY_ACCURACY
+    for batch, values in lags.items():
+        values.sort()
+        n = len(values)
+        row = got[batch]
+        assert row.records == n
+        assert math.isclose(row.min_hours, values[0]) and math.isclose(row.max_hours, values[-1])
+        for q, v in ((0.5, row.median_hours), (0.95, row.p95_hours)):
+            lo = values[max(0, math.floor((q - eps) * n) - 1)]
+            hi = values[min(n - 1, math.ceil((q + eps) * n))]
+            assert lo - 1e-9 <= v <= hi + 1e-9, (batch, q, v, lo, hi)
