@@ -26,6 +26,8 @@ from hydrolens.llm.batches import saved
 WIDTH = 35
 #: Words in the runs that anchors are chosen from.
 RUN = 8
+#: Parts that the rows of one window are counted in.
+PARTS = 32
 REMOVED = "n_words long, n_removed long, kept string"
 
 
@@ -93,6 +95,21 @@ def remove(text: str | None, starts: np.ndarray | None, width: int = WIDTH) -> t
     return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept]).decode("utf-8", "surrogatepass")
 
 
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose ``window`` occurs more than once.
+
+    A window may occur in a large share of all documents, so its rows are first
+    counted in ``PARTS`` parts. Only the first row of each part is compared with
+    the other parts; the rest are known to repeat and stay spread out.
+    """
+    part = Window.partitionBy("window", F.pmod("_first", F.lit(PARTS))).orderBy("_first", "start")
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("near", F.count("*").over(whole)).withColumn(
+        "apart", F.when(F.row_number().over(part) > 1, F.col("_first"))
+    )
+    return rows.withColumn("all", F.count("*").over(Window.partitionBy("window", "apart"))).where("near > 1 OR all > 1")
+
+
 def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with a column ``repeats``: n_words, n_removed and the kept text.
 
@@ -116,7 +133,8 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         F.min("doc").alias("_first"), F.count("*").alias("_copies"), F.first("anchors").alias("anchors")
     ), "anchors")
     each = texts.select("_first", F.explode("anchors").alias("anchor"))
-    twice = each.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first: only a join of two shuffled tables can have its hot keys split.
+    twice = saved(each.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     shared = each.join(twice, "anchor").groupBy("_first").agg(F.collect_set("anchor").alias("_shared"))
     shared = saved(texts.drop("anchors").join(shared, "_first", "left"), "shared-anchors")
 
@@ -135,8 +153,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         keyed.join(shared, "_key", "left").select("doc_id", "_first", "text", "_shared")
         .mapInPandas(look, "window long, _first long, start int")
     )
-    repeated = looked.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
-    starts = repeated.groupBy("_first").agg(F.collect_list("start").alias("_starts"))
+    starts = repeated_rows(looked).groupBy("_first").agg(F.collect_list("start").alias("_starts"))
     known = shared.drop("_shared").join(starts, "_first", "left")
 
     @F.pandas_udf(REMOVED)
