@@ -10,15 +10,17 @@ plan by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,11 +31,28 @@ SEQUENCE = 2048
 END = np.zeros(1, "<u4").tobytes()
 #: Buckets that share out the ranking of one length's pieces over tasks.
 RANK_BUCKETS = 1024
-#: Remembered words per Python worker, about 100 MB.
-KNOWN_WORDS = 500_000
+#: Remembered words per Python worker, about 200 MB.
+KNOWN_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def letters_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """The tokenizer's merges over bytes, for single runs of lower-case letters.
+
+    Ids rise in merge order, which is what ranks are. The byte 255, which no
+    text holds, stands for the end of a word.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as their own character
+    other = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    ranks = {}
+    for token, i in json.loads(tokenizer_json)["model"]["vocab"].items():
+        letters = token.removesuffix("</w>")
+        if all(c in byte_of for c in letters) and not token.startswith("<|"):
+            ranks[bytes(byte_of[c] for c in letters) + b"\xff" * (letters != token)] = i
+    return tiktoken.Encoding("letters", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordEncoder:
     """Token ids of a text as little-endian 32-bit numbers, word by word.
 
@@ -43,6 +62,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = letters_encoder(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -50,20 +70,23 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            self.learn({w for w in words if w not in self.known}, len(words))
+            for word in set(words).difference(self.known):
+                self.known[word] = self.learn(word)
             return b"".join(map(self.known.__getitem__, words))
 
-    def learn(self, words: set[str], room: int) -> None:
-        """Add the ids of ``words``; a word with closing punctuation is put together."""
-        parts = {}
-        for w in words:
-            stem = w.rstrip(".,;:!?")
-            plain = stem.isalpha() and "Σ" not in stem  # capital sigma has two lower-case forms
-            parts[w] = (stem.lower(), w[len(stem):]) if plain else (w,)
-        new = [p for p in set(chain.from_iterable(parts.values())) if p not in self.known]
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[p] = np.array(e.ids, "<u4").tobytes()
-        self.known.update({w: b"".join(map(self.known.__getitem__, p)) for w, p in parts.items()})
+    def learn(self, word: str) -> bytes:
+        """The ids of one word; closing punctuation is looked up apart."""
+        stem = word.rstrip(".,;:!?")
+        lower = normalize("NFC", stem).lower()
+        if not lower.isalpha() or "Σ" in stem:  # capital sigma has two lower-case forms
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        out = np.array(self.letters._encode_single_piece(lower.encode() + b"\xff"), "<u4").tobytes()
+        if len(stem) == len(word):
+            return out
+        end = word[len(stem):]
+        if end not in self.known:
+            self.known[end] = self.learn(end)
+        return out + self.known[end]
 
 
 @cache
@@ -97,8 +120,9 @@ def cut(docs: DataFrame, tokenizer_json: str, sequence: int = SEQUENCE) -> DataF
 
 
 def filling_patterns(left: np.ndarray) -> np.ndarray:
-    """For each length that is left, the fullest-stocked pattern of up to three
-    lengths, that one included, which adds up to a whole sequence."""
+    """Patterns of two or three lengths that add up to a whole sequence.
+
+    Every pair is one, and for each length the triple with the largest stock."""
     size = len(left) - 1
     stock = np.where(left > 0, left, -np.inf)
     stock[0] = 0.0  # no further document
@@ -111,7 +135,10 @@ def filling_patterns(left: np.ndarray) -> np.ndarray:
     first = np.flatnonzero((left > 0) & (best[::-1] > 0))
     first = first[first > 0]
     second = with_[size - first]
-    return np.unique(np.sort(np.stack([first, second, size - first - second], axis=1), axis=1), axis=0)
+    triples = np.stack([first, second, size - first - second], axis=1)
+    one = np.flatnonzero((left[1:-1] > 0) & (left[-2:0:-1] > 0)) + 1
+    pairs = np.stack([one, size - one, 0 * one], axis=1)
+    return np.unique(np.sort(np.concatenate([triples, pairs]), axis=1), axis=0)
 
 
 def repeat_counts(patterns: np.ndarray, left: np.ndarray, steps: int = 300) -> np.ndarray:
@@ -172,7 +199,7 @@ def best_fit(left: np.ndarray) -> list[tuple[int, dict[int, int]]]:
     return [p for groups in room.values() for p in groups]
 
 
-def plan(histogram: dict[int, int], sequence: int = SEQUENCE, rounds: int = 8) -> pd.DataFrame:
+def plan(histogram: dict[int, int], sequence: int = SEQUENCE, rounds: int = 3) -> pd.DataFrame:
     """Where the pieces of each length go.
 
     One row per length and kind of sequence: the pieces ranked ``from_rank`` on
