@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ SIZES = (4, 16, 64, 256, 1024)
 LEXICONS_PER_SIZE = 8
 #: An odd factor per lexicon draws its terms from their hashes.
 DRAWS = np.random.default_rng(1).integers(0, 2**63, len(SIZES) * LEXICONS_PER_SIZE, np.uint64) * np.uint64(2) + np.uint64(1)
+MASKS = np.repeat(SIZES, LEXICONS_PER_SIZE).astype(np.uint64) - np.uint64(1)
 #: Distinct terms counted in a Python worker before they are handed on.
 HELD = 500_000
 NOTHING = "-" * 8
@@ -68,10 +70,12 @@ def fingerprint(terms: set[str], known: set[str] | frozenset[str]) -> str:
     """
     chosen = terms & known or terms
     hashes = np.sort(np.fromiter((xxhash.xxh64_intdigest(t) for t in chosen), np.uint64, len(chosen)))
+    # All sizes are powers of two, so a lexicon's terms are those whose low bits are 0.
+    drawn = (hashes * DRAWS[:, None] >> np.uint64(40) & MASKS[:, None]) == 0
     out = []
-    for size, draw in zip(np.repeat(SIZES, LEXICONS_PER_SIZE), DRAWS):
-        part = hashes[(hashes * draw >> np.uint64(40)) % np.uint64(size) == 0]
-        out.append(xxhash.xxh32_hexdigest(part.tobytes()) if len(part) else NOTHING)
+    for mine in drawn:
+        part = hashes[mine].tobytes()
+        out.append(xxhash.xxh32_hexdigest(part) if part else NOTHING)
     return "".join(out)
 
 
@@ -83,13 +87,16 @@ def fingerprints(docs: DataFrame, terms: DataFrame, columns: dict[str, str]) ->
     """
     known = docs.sparkSession.sparkContext.broadcast({r["term"] for r in terms.toLocalIterator()})
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Neighbouring rows often share a text, so the last few are remembered.
+    @F.pandas_udf(", ".join(f"`{name}` string" for name in columns.values()))
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         words = known.value
+        of = lru_cache(8)(lambda text: fingerprint(terms_of(text), words))
         for texts in batches:
-            yield pd.Series([fingerprint(terms_of(t), words) for t in texts], dtype=object)
+            yield pd.DataFrame([[of(t) for t in row] for row in zip(*texts)], columns=list(columns.values()), dtype=object)
 
-    return docs.withColumns({new: run(text) for text, new in columns.items()})
+    found = docs.withColumn("_found", run(*columns))
+    return found.withColumns({new: F.col(f"_found.`{new}`") for new in columns.values()}).drop("_found")
 
 
 def likeness(a: str, b: str) -> Column:
