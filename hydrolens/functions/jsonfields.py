@@ -6,7 +6,7 @@ A VARIANT keeps the difference between a missing key (SQL NULL) and a JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -17,9 +17,24 @@ def path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
-def parse(body: Column) -> Column:
-    """Parse JSON text to VARIANT; malformed text gives NULL."""
-    return F.try_parse_json(body)
+# Closes a wrapped text; the parser stops at the end of the first value, so only
+# a text that is followed by this mark was read to its end.
+END = "end of text"
+
+
+def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
+    """Add ``name``: the JSON text of ``body`` as VARIANT, NULL if malformed.
+
+    Text after the value makes it malformed. The parse runs inside a generator,
+    so that later filters on fields of the value cannot be pushed beneath it
+    and parse the text again for each use.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END}"]')))
+    df = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
+    ended = (F.try_variant_get("_wrapped", "$[1]", "string") == END) & F.try_variant_get(
+        "_wrapped", "$[2]", "variant"
+    ).isNull()
+    return df.withColumn(name, F.when(ended, F.variant_get("_wrapped", "$[0]", "variant"))).drop("_wrapped")
 
 
 def is_object(body: Column, v: Column) -> Column:
@@ -51,9 +66,6 @@ def is_number(v: Column, key: str) -> Column:
     return k.isin(*NUMBER_TYPES) | k.startswith("DECIMAL")
 
 
-def is_null(v: Column, key: str) -> Column:
-    return kind(v, key) == "VOID"
-
 
 def text(v: Column, key: str) -> Column:
     """String value, or NULL when missing, JSON null or not a string."""
@@ -63,15 +75,3 @@ def text(v: Column, key: str) -> Column:
 def as_text(v: Column, key: str) -> Column:
     """Any scalar rendered as text (numbers as their digits); NULL when missing or null."""
     return F.try_variant_get(v, path(key), "string")
-
-
-def json_text(v: Column, key: str) -> Column:
-    """Strings as they are, other values as their JSON text; NULL when missing."""
-    return F.when(is_text(v, key), F.variant_get(v, path(key), "string")).otherwise(
-        F.to_json(field(v, key))
-    )
-
-
-def integer(v: Column, key: str) -> Column:
-    """A JSON number truncated to INT; NULL for anything else (text included)."""
-    return F.when(is_number(v, key), F.try_variant_get(v, path(key), "int"))

@@ -58,7 +58,7 @@ def clean_contracts(feed: DataFrame) -> DataFrame:
     missing and NULL when null; borough newlines become spaces.
     """
     stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
-    parsed = feed.select("*", F.explode(F.array(J.parse(F.col("body")))).alias("v"))
+    parsed = J.with_parsed(feed, "body", "v")
     v = F.col("v")
     cid = J.text(v, "ContratoID")
     keep = J.is_object(F.col("body"), v) & (F.length(cid) > 0)
@@ -81,8 +81,7 @@ def clean_contracts(feed: DataFrame) -> DataFrame:
 
 def contract_quarantine(feed: DataFrame) -> DataFrame:
     """Raw contract records without a usable id, kept with their origin."""
-    v = J.parse(F.col("body"))
-    parsed = feed.select("*", F.explode(F.array(v)).alias("v"))
+    parsed = J.with_parsed(feed, "body", "v")
     cid = J.text(F.col("v"), "ContratoID")
     is_obj = J.is_object(F.col("body"), F.col("v"))
     reason = (

@@ -8,8 +8,6 @@ write stamp, so replaying the same feed gives the same table.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -18,6 +16,8 @@ from hydrolens.operators import readings as R
 from hydrolens.operators.contracts import bridge
 from hydrolens.operators.lookup_tables import bounded_broadcast
 from hydrolens.schemas import METER_READINGS, READING_COLUMNS
+from hydrolens.session import run_dir
+from hydrolens.sources.tables import staged
 
 # Write stamp order: stored rows lose to any feed row; feed rows compare by
 # arrival, batch, file and position.
@@ -80,7 +80,8 @@ def union_errors(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def load_errors(feed: DataFrame, stored_errors: DataFrame) -> DataFrame:
     """Every error outcome of the feed united with the stored errors."""
-    return union_errors(stored_errors, R.error_rows(R.classify(feed)))
+    classified = R.classify(feed).select("meter_id", "ts", "outcome")
+    return union_errors(stored_errors, staged(R.error_rows(classified), run_dir(feed.sparkSession, "new-errors")))
 
 
 def ingest_summary(classified: DataFrame) -> DataFrame:
@@ -133,15 +134,12 @@ def read_readings(spark, path: str) -> DataFrame:
 def load_readings(feed: DataFrame, stored: DataFrame, stored_errors: DataFrame, out: str) -> dict[str, str]:
     """Validate the feed and write the merged readings, the error set, the
     quarantine and the per-file counts under ``out``. Returns the paths."""
-    classified = R.classify(feed).persist()
-    try:
-        paths = {k: f"{out}/{k}" for k in ("readings", "errors", "quarantine", "summary")}
-        write_readings(merge_readings(stored, R.valid_rows(classified)), paths["readings"])
-        write_table(union_errors(stored_errors, R.error_rows(classified)), paths["errors"])
-        write_table(R.quarantine_rows(classified), paths["quarantine"])
-        write_table(ingest_summary(classified).coalesce(1), paths["summary"])
-    finally:
-        classified.unpersist()
+    classified = staged(R.classify(feed), f"{out}/classified")
+    paths = {k: f"{out}/{k}" for k in ("readings", "errors", "quarantine", "summary")}
+    write_readings(merge_readings(stored, R.valid_rows(classified)), paths["readings"])
+    write_table(union_errors(stored_errors, R.error_rows(classified)), paths["errors"])
+    write_table(R.quarantine_rows(classified), paths["quarantine"])
+    write_table(ingest_summary(classified), paths["summary"])
     return paths
 
 
@@ -192,31 +190,32 @@ def load_new_outcomes(classified: DataFrame, stored: DataFrame) -> DataFrame:
 NEW_OUTCOME_COLUMNS = ["batch_id", "file", "pos", "meter_id", "ts", "outcome"]
 
 
-def load_new_readings(feed: DataFrame, stored: DataFrame, out: str) -> tuple[DataFrame, dict[str, str]]:
-    """Run the re-runnable loader: write the new valid readings and the error
-    rows under ``out`` (to be appended to the stored tables) and the outcome
-    of every feed row, and return the outcomes as written.
+def append_readings(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The stored readings, unchanged, and one reading for each new key.
+
+    Several files of the batch that first delivers a key may hold it; the
+    record with the greatest (file, pos) is stored.
+    """
+    payload = [c for c in READING_COLUMNS if c not in R.KEY]
+    new = R.valid_rows(outcomes).groupBy(*R.KEY).agg(F.max_by(F.struct(*payload), F.struct("file", "pos")).alias("r"))
+    return stored.select(*READING_COLUMNS).unionByName(new.select(*R.KEY, "r.*"))
+
+
+def load_new_readings(
+    feed: DataFrame, stored: DataFrame, stored_errors: DataFrame, out: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """Run the re-runnable loader and return the outcome of every feed row.
 
-    The feed is classified once and kept for the three writes; the returned
-    table is read from the written outcomes, so nothing stays cached and its
-    lineage starts at the written files.
+    Writes under ``out`` the readings and the errors after the load, stored
+    rows included, the quarantined records, and the outcomes. Loading the same
+    feed again on top of them adds no reading.
     """
-    classified = R.classify(feed).persist()
-    try:
-        outcomes = load_new_outcomes(classified, stored).persist()
-        try:
-            paths = {k: f"{out}/{k}" for k in ("new_readings", "new_errors", "outcomes")}
-            write_readings(R.valid_rows(outcomes).select(*READING_COLUMNS), paths["new_readings"])
-            write_table(R.error_rows(outcomes), paths["new_errors"])
-            written = outcomes.select(*NEW_OUTCOME_COLUMNS)
-            write_table(written, paths["outcomes"])
-            schema = written.schema
-        finally:
-            outcomes.unpersist()
-    finally:
-        classified.unpersist()
-    spark = feed.sparkSession
-    return spark.read.schema(schema).parquet(paths["outcomes"]), paths
+    paths = {k: f"{out}/{k}" for k in ("readings", "errors", "quarantine", "outcomes")}
+    outcomes = staged(load_new_outcomes(staged(R.classify(feed), f"{out}/classified"), stored), paths["outcomes"])
+    write_readings(append_readings(stored, outcomes), paths["readings"])
+    write_table(union_errors(stored_errors, R.error_rows(outcomes)), paths["errors"])
+    write_table(R.quarantine_rows(outcomes), paths["quarantine"])
+    return outcomes.select(*NEW_OUTCOME_COLUMNS), paths
 
 
 def late_readings(feed: DataFrame, hours: int = 48) -> DataFrame:
@@ -279,48 +278,18 @@ def assign_owner(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     return keyed.join(owners(contracts), "meter_id", "inner").select("file", "pos", "meter_id", "owner")
 
 
-def bloom_size(n: int, p: float) -> tuple[int, int]:
-    """Bits and hash count of a Bloom filter for ``n`` keys at false-positive rate ``p``."""
-    m = math.ceil(-n * math.log(p) / (math.log(2) ** 2))
-    k = max(1, round(m / n * math.log(2)))
-    return m, k
-
+def approx_duplicate_filter(feed: DataFrame) -> DataFrame:
+    """Per-file duplicate flags of the keyed feed records; see ``approx_flags``."""
+    return approx_flags(R.keyed_records(feed))
 
-def approx_duplicate_filter(feed: DataFrame, n: int = 1_000_000, p: float = 0.001) -> DataFrame:
-    """Per-file duplicate flags of the keyed feed records; see ``bloom_flags``."""
-    return bloom_flags(R.keyed_records(feed), n, p)
 
+def approx_flags(keyed: DataFrame) -> DataFrame:
+    """``flagged``: an earlier position of the file has the same key fingerprint.
 
-def bloom_flags(keyed: DataFrame, n: int = 1_000_000, p: float = 0.001) -> DataFrame:
-    """Per-file duplicate flags from a Bloom filter sized for ``n`` keys at rate ``p``.
-
-    ``keyed`` holds (file, pos, meter_id, ts) rows.
-
-    The filter of each file is never built in one place. Each record's ``k``
-    bit positions (double hashing of the key) are exploded; a bit is set
-    before a record exactly when some earlier position of the file set it, so
-    the smallest position per (file, bit), a map-side combined aggregate, is
-    the filter's whole history. A record is flagged when all of its bits were
-    set earlier: every true repeat is flagged, and first occurrences are
-    flagged at the filter's false-positive rate.
+    ``keyed`` holds (file, pos, meter_id, ts) rows. A key is remembered as one
+    64-bit hash. Every true repeat is flagged; a first occurrence is flagged
+    only if its hash equals another key's, which among a million keys of a file
+    happens with a chance of about one in 40 million.
     """
-    m, k = bloom_size(n, p)
-    key = [F.col("meter_id"), F.col("ts").cast("bigint")]
-    h1 = F.xxhash64(*key)
-    h2 = F.hash(*key).cast("bigint")
-    bits = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(m)))
-    exploded = keyed.select("file", "pos", F.explode(F.array_distinct(bits)).alias("bit"))
-    set_at = exploded.groupBy("file", "bit").agg(F.min("pos").alias("set_at"))
-    earlier = exploded.join(set_at, ["file", "bit"], "inner").groupBy("file", "pos").agg(
-        F.bool_and(F.col("set_at") < F.col("pos")).alias("flagged")
-    )
-    return keyed.join(earlier, ["file", "pos"], "inner").select("file", "pos", "meter_id", "ts", "flagged")
-
-
-
-def merge_batches(*frames: DataFrame) -> DataFrame:
-    """Bag union of per-file or per-batch results with the same columns."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    hashed = keyed.withColumn("_key", F.xxhash64("meter_id", "ts"))
+    return R.flag_earlier(hashed, ["file", "_key"], ["pos"], "flagged").select("file", "pos", "meter_id", "ts", "flagged")

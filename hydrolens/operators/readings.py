@@ -20,6 +20,9 @@ from hydrolens.functions import jsonfields as J
 from hydrolens.functions.money import CHARGE, charge_from_text
 from hydrolens.functions.text import strip
 from hydrolens.functions.timefmt import calendar_date, reading_time
+from hydrolens.operators.lookup_tables import bounded_broadcast
+from hydrolens.session import run_dir
+from hydrolens.sources.tables import staged
 
 # Status values of a good reading; anything else is a fault named by its text.
 GOOD_STATUSES = ("Automatico (Bien)", "Manual")
@@ -64,9 +67,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
     Then ``meter_id``, ``ts`` and ``keyed`` (an object with a non-empty text
     meter id and a reading time of the right shape).
     """
-    # The parse runs inside a generator so that later filters on fields of
-    # ``v`` cannot be pushed beneath it and re-parse the text for each use.
-    df = feed.select("*", F.explode(F.array(J.parse(F.col("body")))).alias("v"))
+    df = J.with_parsed(feed, "body", "v")
     v = F.col("v")
     cols = [
         v.isNotNull().alias("well_formed"),
@@ -93,45 +94,20 @@ def parse_records(feed: DataFrame) -> DataFrame:
     return df.withColumn("keyed", F.col("meter_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def key_summary(parsed: DataFrame) -> DataFrame:
-    """Per (file, meter_id, ts), unkeyed rows included under NULL keys: the
-    first keyed position and whether a body there is malformed.
-
-    One map-side combined aggregate serves both the duplicate rule and the
-    unreadable-file rule, so the feed is scanned once for both.
-    """
-    return parsed.groupBy("file", "meter_id", "ts").agg(
-        F.min(F.when(F.col("keyed"), F.col("pos"))).alias("_first"),
-        F.max((~F.col("well_formed")).cast("int")).alias("_bad"),
-    )
-
-
-def unreadable_files(keys: DataFrame) -> DataFrame:
-    """Files holding at least one element that is not well-formed JSON.
-
-    In the delivered files a cut-off last element makes the whole array
-    unreadable, so every element of such a file is quarantined.
-    """
-    return keys.groupBy("file").agg((F.max("_bad") > 0).alias("unreadable"))
-
-
 def unreadable_by_file(parsed: DataFrame) -> DataFrame:
     """Per file, whether any of its bodies is not well-formed JSON: one
     map-side combined aggregate over the file column alone."""
     return parsed.groupBy("file").agg((F.max((~F.col("well_formed")).cast("int")) > 0).alias("unreadable"))
 
 
-def with_unreadable(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def with_unreadable(parsed: DataFrame) -> DataFrame:
     """Tag every row with whether its file is unreadable.
 
-    With ``keys`` (a ``key_summary`` already needed for duplicates) the flag
-    is derived from it; otherwise it is aggregated per file directly. The
-    per-file table is tiny next to the feed; adaptive execution turns this
+    The per-file table is tiny next to the feed; adaptive execution turns this
     join into a broadcast once its real size is known, and splits the feed
     side if one file is very large.
     """
-    flags = unreadable_by_file(parsed) if keys is None else unreadable_files(keys)
-    return parsed.join(flags, "file", "left")
+    return parsed.join(unreadable_by_file(parsed), "file", "left")
 
 
 def quarantine_reason() -> Column:
@@ -260,26 +236,26 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
     from the parsed record before the duplicate join, so that the raw text
     and VARIANT never travel through that shuffle.
 
-    The rows are joined to a per-file readability flag (an aggregate over the
-    file column alone) and to the first keyed position of their key (an
-    aggregate per file, meter and time); both aggregates are combined
-    map-side before their shuffles.
+    The feed is parsed once: the parsed columns are written to the shared
+    folder, and everything else reads them there. Only files with a malformed
+    element are joined by file, and by the time rows are joined to the first
+    position of their key, only quarantined ones still carry their text.
     """
     extra = extra or {}
     stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
-    parsed = parse_records(feed)
-    keys = key_summary(parsed)
-    rows = with_typed(parsed).select(
-        *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "body", *TYPED,
+    rows = with_typed(parse_records(feed)).select(
+        *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "well_formed", "body", *TYPED,
         status_outcome().alias("status_outcome"), *[c.alias(n) for n, c in extra.items()],
     )
-    rows = rows.join(unreadable_by_file(parsed), "file", "left")
+    rows = staged(rows, run_dir(feed.sparkSession, "parsed"))
+    firsts = first_positions(rows.filter("keyed"), ["file", *KEY], ["pos"], "_first")
+    cut_off = rows.filter("NOT well_formed").select("file").distinct().withColumn("unreadable", F.lit(True))
+    rows = rows.join(bounded_broadcast(cut_off), "file", "left")
     quarantined = F.coalesce(F.col("unreadable"), F.lit(False)) | ~F.col("keyed")
     rows = rows.select(
         "*", quarantined.alias("_q"),
         F.when(quarantined, quarantine_reason()).alias("reason"),
     ).withColumn("body", F.when(F.col("_q"), F.col("body")))
-    firsts = keys.filter(F.col("_first").isNotNull()).select("file", "meter_id", "ts", "_first")
     rows = rows.join(firsts, ["file", "meter_id", "ts"], "left")
     dup = F.when(~F.col("_q"), F.col("pos") > F.col("_first"))
     outcome = (

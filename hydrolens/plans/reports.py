@@ -21,7 +21,7 @@ from hydrolens.operators import metering as M
 from hydrolens.operators import readings as R
 from hydrolens.operators import search as S
 from hydrolens.session import prepare, run_dir
-from hydrolens.sources.tables import read_feed, read_table, staged
+from hydrolens.sources.tables import read_table, staged
 
 # Report parameters.
 REPORT_TIME = "2025-05-20 08:00:00"
@@ -53,7 +53,7 @@ def _errors(spark, root):
 
 
 def _feed(spark, root):
-    return read_feed(spark, root, "reading_feed")
+    return read_table(spark, root, "reading_feed")
 
 
 # Dashboard -----------------------------------------------------------------
@@ -146,7 +146,7 @@ def slice_at(spark: SparkSession, root: str) -> DataFrame:
 def clean_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Typed contract rows from the raw contract deliveries."""
     prepare(spark)
-    cleaned = C.clean_contracts(read_feed(spark, root, "contract_feed"))
+    cleaned = C.clean_contracts(read_table(spark, root, "contract_feed"))
     return cleaned.select(
         "file", "pos", "contract_id", "category", "category_desc", "name", "company", "tax_id",
         "borough", "district", "zone", "lat", "lon", "meters",
@@ -157,7 +157,7 @@ def load_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the contract deliveries into the stored contracts; writes the
     merged table and the quarantined records and returns the merged table."""
     prepare(spark)
-    feed = read_feed(spark, root, "contract_feed")
+    feed = read_table(spark, root, "contract_feed")
     out = run_dir(spark, "load_contracts")
     merged = C.upsert_contracts(_contracts(spark, root), C.clean_contracts(feed))
     I.write_table(C.contract_quarantine(feed), f"{out}/quarantine")
@@ -360,10 +360,23 @@ def load_new_readings(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of the loader that rejects already-stored keys; writes the
     rows to append."""
     prepare(spark)
-    outcomes, _ = I.load_new_readings(_feed(spark, root), _readings(spark, root), run_dir(spark, "load_new_readings"))
+    outcomes, _ = I.load_new_readings(
+        _feed(spark, root), _readings(spark, root), _errors(spark, root), run_dir(spark, "load_new_readings")
+    )
     return outcomes
 
 
+def append_new_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings table after a load that only adds: stored readings stay as
+    they are, and each new key gets one reading. Errors and quarantined records
+    are written beside it."""
+    prepare(spark)
+    _, paths = I.load_new_readings(
+        _feed(spark, root), _readings(spark, root), _errors(spark, root), run_dir(spark, "append_new_readings")
+    )
+    return I.read_readings(spark, paths["readings"])
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return I.ingest_summary(R.classify(_feed(spark, root)))
@@ -390,7 +403,7 @@ def _parsed_once(spark: SparkSession, root: str, name: str, columns: list[str])
 def approx_duplicate_filter(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     parsed = _parsed_once(spark, root, "approx_duplicate_filter", R.PARSED_KEY_COLUMNS)
-    return I.bloom_flags(R.keyed_from(parsed), 1_000_000, 0.001)
+    return I.approx_flags(R.keyed_from(parsed))
 
 
 def flag_duplicates(spark: SparkSession, root: str) -> DataFrame:

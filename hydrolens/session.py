@@ -17,8 +17,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     Adaptive execution is switched on so that joins against small runtime
     results become broadcasts, skewed join partitions are split, and a
     rebalance before a partitioned write splits an oversized partition value.
+    A JSON object that repeats a key is well-formed, and its last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")

@@ -1,10 +1,10 @@
 """Readers: stored Parquet tables, folders of JSON-array files, boundary files."""
 
-from hydrolens.sources.tables import read_table, read_tables
+from hydrolens.sources.tables import read_table
 from hydrolens.sources.json_arrays import read_json_array_files, read_reading_files, read_contract_files
 from hydrolens.sources.boundaries import read_geojson_boundaries, read_zone_boundaries
 
 __all__ = [
-    "read_table", "read_tables", "read_json_array_files", "read_reading_files",
+    "read_table", "read_json_array_files", "read_reading_files",
     "read_contract_files", "read_geojson_boundaries", "read_zone_boundaries",
 ]

@@ -21,29 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than that.
-
-    A delivery table stored as one large row group is scanned by a single
-    task, which would then parse every JSON body alone. Large tables already
-    arrive in many splits and are returned unchanged, so no shuffle is added
-    at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_feed(spark: SparkSession, root: str, name: str = "reading_feed") -> DataFrame:
-    """A delivery table (reading_feed or contract_feed), spread for parsing."""
-    return spread(read_table(spark, root, name))
-
-
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (a new folder) and read it back.
 

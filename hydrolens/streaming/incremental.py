@@ -5,10 +5,10 @@ file's records inside one Parquet file. Each micro-batch takes up to
 ``files_per_batch`` of them and is validated on its own: every duplicate and
 readability rule is scoped to a delivered file, so how files are grouped into
 micro-batches does not change any outcome, and larger groups only spread the
-fixed cost of a trigger. Outputs are written under a folder named by the
-micro-batch id with overwrite. A micro-batch that
-is replayed after a failure therefore rewrites the same folder with the same
-rows instead of adding them twice, and never sees its own rows as stored.
+fixed cost of a trigger. Every attempt at a micro-batch writes to a new folder
+and leaves a mark there when all its outputs are complete. Readers take one
+marked attempt per micro-batch, so an attempt cut short by a crash, or one that
+is replayed, neither loses nor doubles a row.
 
 The readings table is the stored readings merged with every loaded valid row,
 the latest write stamp winning; the merge does not depend on the order in
@@ -24,32 +24,33 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from hydrolens.operators import ingest as I
 from hydrolens.operators import readings as R
 from hydrolens.operators.lookup_tables import bounded_broadcast
 from hydrolens.schemas import FEED, IOT_ERRORS
+from hydrolens.sources.tables import staged
 
-OUTPUTS = ("valid", "errors", "quarantine", "summary")
+DONE = "done"
 
 
 def _load_batch(out: str):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        classified = R.classify(batch).persist()
-        try:
-            parts = {
-                "valid": R.valid_rows(classified),
-                "errors": R.error_rows(classified),
-                "quarantine": R.quarantine_rows(classified),
-                "summary": I.ingest_summary(classified).coalesce(1),
-            }
-            # A letter first, so the folder value is always read back as text.
-            attempt = "a" + uuid.uuid4().hex
-            for name, df in parts.items():
-                df.write.mode("errorifexists").parquet(f"{out}/{name}/epoch={epoch_id}/attempt={attempt}")
-        finally:
-            classified.unpersist()
+        # A letter first, so the folder value is always read back as text.
+        attempt = "a" + uuid.uuid4().hex
+        folder = lambda name: f"{out}/{name}/epoch={epoch_id}/attempt={attempt}"
+        classified = staged(R.classify(batch), folder("classified"))
+        parts = {
+            "valid": R.valid_rows(classified),
+            "errors": R.error_rows(classified),
+            "quarantine": R.quarantine_rows(classified),
+            "summary": I.ingest_summary(classified),
+        }
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(folder(name))
+        # Written last: an attempt without it was cut short and is never read.
+        batch.sparkSession.range(1).write.mode("errorifexists").parquet(folder(DONE))
     return run
 
 
@@ -74,23 +75,24 @@ def _part(spark: SparkSession, out: str, name: str) -> str | None:
     return path if fs.exists(p) else None
 
 
-def one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of the smallest attempt id of every epoch, without the two
-    folder columns. The (epoch, attempt) table has one row per written
-    attempt, a few per micro-batch, and is broadcast after a size check."""
-    chosen = df.select("epoch", "attempt").distinct().groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+def one_attempt(df: DataFrame, done: DataFrame) -> DataFrame:
+    """Rows of one finished attempt of every epoch, without the two folder
+    columns. ``done`` has one row per finished attempt, a few per micro-batch,
+    and is broadcast after a size check."""
+    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     return df.join(bounded_broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 
 
 def _read_part(spark: SparkSession, out: str, name: str, schema=None) -> DataFrame | None:
-    path = _part(spark, out, name)
-    if path is None:
+    if _part(spark, out, DONE) is None:
         return None
+    folders = [StructField("epoch", IntegerType()), StructField("attempt", StringType())]
+    path, done = f"{out}/{name}", f"{out}/{DONE}"
     reader = spark.read.option("basePath", path)
     if schema is not None:
-        folders = [StructField("epoch", IntegerType()), StructField("attempt", StringType())]
         reader = reader.schema(StructType([*schema.fields, *folders]))
-    return one_attempt(reader.parquet(path))
+    finished = spark.read.option("basePath", done).schema(StructType([StructField("id", LongType()), *folders]))
+    return one_attempt(reader.parquet(path), finished.parquet(done))
 
 
 def loaded_valid(spark: SparkSession, out: str) -> DataFrame | None:

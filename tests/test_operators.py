@@ -197,12 +197,6 @@ def test_clean_lookup_picks_rows_and_drops_incomplete(spark):
     assert got == [(2, "Casa"), (4, "Taller")]
 
 
-def test_merge_batches_keeps_repeats(spark):
-    from hydrolens.operators.ingest import merge_batches
-    a = spark.createDataFrame([(1,)], "x int")
-    assert merge_batches(a, a, a).count() == 3
-
-
 def test_audit_log_ids_are_stable(spark):
     from hydrolens.operators.readings import audit_log
     findings = spark.createDataFrame(

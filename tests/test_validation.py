@@ -8,9 +8,14 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from hydrolens.operators import readings as R
 from hydrolens.operators import ingest as I
+from hydrolens.schemas import IOT_ERRORS, METER_READINGS
+from hydrolens.session import prepare
+from hydrolens.sources import read_json_array_files
+from hydrolens.streaming.incremental import one_attempt
 
 T0, T1, T2 = "2025-04-01 00:00", "2025-04-01 08:00", "2025-04-01 16:00"
 
@@ -177,10 +182,10 @@ def test_delay_profile_against_exact_quantiles(spark, sf01):
     import math
 
     from hydrolens.plans import reports
-    from hydrolens.sources.tables import read_feed
+    from hydrolens.sources.tables import read_table
 
     got = {r.batch_id: r for r in reports.delivery_delay_profile(spark, sf01).collect()}
-    keyed = R.usable(read_feed(spark, sf01)).select("batch_id", "arrived_at", "ts").collect()
+    keyed = R.usable(read_table(spark, sf01, "reading_feed")).select("batch_id", "arrived_at", "ts").collect()
     lags = {}
     for r in keyed:
         lags.setdefault(r.batch_id, []).append((r.arrived_at - r.ts).total_seconds() / 3600)
@@ -196,3 +201,53 @@ def test_delay_profile_against_exact_quantiles(spark, sf01):
             lo = values[max(0, math.floor((q - eps) * n) - 1)]
             hi = values[min(n - 1, math.ceil((q + eps) * n))]
             assert lo - 1e-9 <= v <= hi + 1e-9, (batch, q, v, lo, hi)
+
+
+# The records below are made up, broken ones included.
+READING = '{"CodigoMedidor": "M1", "FechaHora": "2025-06-01 08:00", "Estado": "Manual", "FechaInstalacion": "2023-06-01", "Lectura": %d}'
+
+
+def _feed(spark, rows):
+    """Rows (batch, file, pos, body) as a feed table."""
+    return spark.createDataFrame(rows, "batch_id long, file string, pos int, body string").withColumn(
+        "arrived_at", F.timestamp_seconds("batch_id")
+    )
+
+
+def test_text_after_a_record_makes_its_file_unreadable(spark):
+    prepare(spark)
+    bodies = {"a": READING % 1 + " garbage", "b": READING % 1 + "}", "c": "7, 8", "d": READING % 1,
+              "e": '{"CodigoMedidor": "M0", "CodigoMedidor": "M1", "FechaHora": "2025-06-01 08:00", "Estado": "Manual", "FechaInstalacion": "2023-06-01"}'}
+    out = R.validate_readings(_feed(spark, [(1, f, 0, b) for f, b in bodies.items()]))
+    assert {r.file: r.outcome for r in out.collect()} == {
+        "a": "quarantine", "b": "quarantine", "c": "quarantine", "d": "valid", "e": "valid"
+    }
+
+
+def test_array_files_with_odd_names_and_endings(spark, tmp_path):
+    folder = tmp_path / "in put"
+    folder.mkdir()
+    texts = {"small é+1.json": '[{"a": 1}, null, "x"]', "tail.json": "[1] 2", "cut.json": '[{"a": 1}, {"b"', "one.json": '{"a": 1}', "none.json": "[]"}
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    got = {(r.file, r.pos, r.rec) for r in read_json_array_files(spark, str(folder)).collect()}
+    assert got == {("small é+1.json", 0, '{"a":1}'), ("small é+1.json", 1, "null"), ("small é+1.json", 2, '"x"')}
+
+
+def test_appending_loader_stores_each_new_key_once(spark, tmp_path):
+    prepare(spark)
+    feed = _feed(spark, [(1, "a", 0, READING % 5), (1, "b", 0, READING % 6), (2, "c", 0, READING % 7)])
+    stored = spark.createDataFrame([], METER_READINGS)
+    errors = spark.createDataFrame([], IOT_ERRORS)
+    for run, outcomes in enumerate([["valid", "valid", "DUPLICADO"], ["DUPLICADO"] * 3]):
+        got, paths = I.load_new_readings(feed, stored, errors, str(tmp_path / f"run{run}"))
+        assert [r.outcome for r in got.orderBy("file").collect()] == outcomes
+        stored, errors = I.read_readings(spark, paths["readings"]), spark.read.schema(IOT_ERRORS).parquet(paths["errors"])
+        assert [(r.meter_id, r.register) for r in stored.collect()] == [("M1", 6)]
+        assert [r.error_type for r in errors.collect()] == ["DUPLICADO"]
+
+
+def test_unfinished_attempts_are_not_read(spark):
+    rows = spark.createDataFrame([(1, 0, "a1"), (2, 0, "a2"), (3, 0, "a2"), (4, 1, "a9")], "x int, epoch int, attempt string")
+    done = spark.createDataFrame([(0, "a2"), (0, "a3")], "epoch int, attempt string")
+    assert sorted(r.x for r in one_attempt(rows, done).collect()) == [2, 3]
