@@ -93,6 +93,7 @@ def fingerprints(docs: DataFrame, terms: DataFrame, columns: dict[str, str]) ->
         words = known.value
         of = lru_cache(8)(lambda text: fingerprint(terms_of(text), words))
         for texts in batches:
+            texts = texts if isinstance(texts, tuple) else (texts,)  # one column arrives bare
             yield pd.DataFrame([[of(t) for t in row] for row in zip(*texts)], columns=list(columns.values()), dtype=object)
 
     found = docs.withColumn("_found", run(*columns))
