@@ -24,6 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     null or hold no letter go.
     """
     ready(spark)
+    docs = docs.select(*COLUMNS)
     found = language.identify(docs, language.learn(docs))
     return found.where(F.col("language.lang") != language.UNKNOWN).withColumn("lang", F.col("language.lang")).select(*COLUMNS)
 
@@ -31,11 +32,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group.
 
-    Rows that share a doc_id are one document and stay together.
+    Rows that share a doc_id are one document and stay together. Rows without a
+    doc_id can't be told apart and all stay.
     """
     groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A text that repeats nothing stays as it is, white space included; a
     document of which nothing is left goes.
     """
-    cut = passages.without_repeats(docs)
+    cut = passages.without_repeats(docs.select(*COLUMNS))
     changed = F.col("repeats.n_removed") > 0
     return cut.where(~changed | (F.col("repeats.kept") != "")).withColumn(
         "text", F.when(changed, F.col("repeats.kept")).otherwise(F.col("text"))
@@ -52,11 +54,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of the source weights, whole, one row per epoch."""
+    """Documents in the proportions of the source weights, whole, one row per epoch.
+
+    Rows that share a doc_id, or have none, are taken equally often.
+    """
     ready(spark)
     picks = mixing.mix(docs.withColumn("domain", jobs.domain_of(F.col("source"))), jobs.WEIGHTS)
-    times = picks.groupBy("doc_id").agg(F.count("*").cast("int").alias("_times"))
-    return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*COLUMNS)
+    times = picks.groupBy(F.col("doc_id").alias("_id")).agg((F.max("epoch") + 1).alias("_times"))
+    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
