@@ -9,11 +9,13 @@ all that were counted, so its size has a bound that no corpus exceeds.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,25 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+def count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts (lang, size, part, n) of the n-grams in counted words, added up in
+    part so that few rows are shuffled."""
+    seen: dict[tuple[str, int], Counter] = defaultdict(Counter)
+    table = lambda: pd.DataFrame(
+        [(*key, part, n) for key, parts in seen.items() for part, n in parts.items()], columns=["lang", "size", "part", "n"]
+    )
+    for f in frames:
+        for lang, word, n in zip(f["lang"], f["part"], f["n"]):
+            for size in range(1, LONGEST + 1):
+                parts = seen[lang, size]
+                for part in grams(word, size):
+                    parts[part] += n
+        if sum(map(len, seen.values())) > HELD:
+            yield table()
+            seen.clear()
+    yield table()
+
+
 def learn(docs: DataFrame) -> DataFrame:
     """Counts (lang, size, part, n) of the frequent words (size 0) and n-grams
     in all rows of ``docs`` with a lang and a text."""
@@ -65,15 +86,7 @@ def learn(docs: DataFrame) -> DataFrame:
         rows.mapInPandas(count, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n")),
         "words",
     )
-    marked = F.concat(F.lit("<"), "part", F.lit(">"))
-    cuts = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("part") + 3 - size, F.lit(1))),
-            lambda i, size=size: F.struct(F.lit(size).alias("size"), marked.substr(i, F.lit(size)).alias("part")),
-        )
-        for size in range(1, LONGEST + 1)
-    ]
-    parts = words.select("lang", "n", F.explode(F.concat(*cuts)).alias("cut")).select("lang", "cut.*", "n")
+    parts = words.mapInPandas(count_grams, "lang string, size int, part string, n long")
     parts = parts.groupBy("lang", "size", "part").agg(F.sum("n").alias("n"))
     counts = saved(words.select("lang", F.lit(0).alias("size"), "part", "n").union(parts), "word-parts")
     totals = counts.groupBy("size").agg(F.sum("n").alias("total"))
@@ -82,38 +95,51 @@ def learn(docs: DataFrame) -> DataFrame:
 
 
 class Scores(dict):
-    """Row of the score table for each word; unknown words are scored on first sight."""
+    """Row of the score table for each word; unknown words get theirs on first sight."""
 
     def __init__(self, langs: list[str], counts: pd.DataFrame):
         super().__init__()
         self.langs = langs
-        self.grams: dict[str, np.ndarray] = {}
-        known = counts[counts["size"] == 0]
-        self.fixed = len(known["part"].unique())
-        self.table = np.zeros((max(ROWS, 2 * self.fixed), len(langs)), np.float32)
+        self.new: list[str] = []
+        self.grams: dict[str, int] = {}
+        gram_logs = [np.zeros((1, len(langs)), np.float32)]  # for words without a known n-gram
+        self.known: dict[str, int] = {}
         for size, group in counts.groupby("size"):
             wide = group.pivot_table(index="part", columns="lang", values="n", aggfunc="sum")
             wide = wide.reindex(columns=langs).fillna(0.0)
             share = wide / np.maximum(1.0, wide.sum())
             logs = np.log(share.to_numpy() + 0.1 * (WORD_SHARE if size == 0 else GRAM_SHARE)).astype(np.float32)
             if size == 0:
-                self.table[:self.fixed] = logs
-                self.known = dict(zip(wide.index, range(self.fixed)))
-                self.update(self.known)
+                self.known, word_logs = dict(zip(wide.index, range(len(wide)))), logs
             else:
-                self.grams.update(zip(wide.index, logs))
+                self.grams.update(zip(wide.index, range(len(self.grams) + 1, len(self.grams) + 1 + len(wide))))
+                gram_logs.append(logs)
+        self.gram_table = np.concatenate(gram_logs)
+        self.table = np.zeros((max(ROWS, 2 * len(self.known)), len(langs)), np.float32)
+        if self.known:
+            self.table[:len(self.known)] = word_logs
+        self.update(self.known)
 
     def __missing__(self, word: str) -> int:
-        for n in range(LONGEST, 0, -1):
-            known = [self.grams[g] for g in grams(word, n) if g in self.grams]
-            if known:
-                self.table[len(self)] = np.mean(known, axis=0)
-                break
-        else:
-            self.table[len(self)] = 0.0
+        self.new.append(word)
         self[word] = row = len(self)
         return row
 
+    def score_new(self) -> None:
+        """Fill the rows of the words first seen since the last call: the mean of
+        their n-grams of the longest length of which any is known."""
+        found, starts = [], []
+        for word in self.new:
+            starts.append(len(found))
+            for n in range(LONGEST, 0, -1):
+                known = [self.grams[g] for g in grams(word, n) if g in self.grams]
+                if known:
+                    break
+            found += known or [0]
+        sums = np.add.reduceat(self.gram_table[found], starts)
+        self.table[len(self) - len(starts):len(self)] = sums / np.diff([*starts, len(found)])[:, None]
+        self.new.clear()
+
     def best(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood of a typical word."""
         words = words_of(text)
@@ -124,12 +150,21 @@ class Scores(dict):
             if len(self) + 100_000 > len(self.table):
                 self.clear()
                 self.update(self.known)
-            total += self.table[list(map(self.__getitem__, words[at:at + 100_000]))].sum(axis=0, dtype=float)
+            rows = list(map(self.__getitem__, words[at:at + 100_000]))
+            if self.new:
+                self.score_new()
+            total += self.table[rows].sum(axis=0, dtype=float)
         mean = total / len(words)
         odds = np.exp(mean - mean.max())
         return self.langs[int(mean.argmax())], float(1 / odds.sum())
 
 
+@lru_cache(maxsize=1)
+def scores_of(shared: Broadcast) -> Scores:
+    """One score table per Python worker, kept from task to task."""
+    return Scores(*shared.value)
+
+
 def identify(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``docs`` with a column ``language``: the predicted lang and a score from 0 to 1.
 
@@ -142,8 +177,9 @@ def identify(docs: DataFrame, model: DataFrame) -> DataFrame:
 
     @F.pandas_udf("lang string, score double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = Scores(*shared.value)
+        scores = scores_of(shared)
         for texts in batches:
             yield pd.DataFrame([scores.best(t) for t in texts], columns=["lang", "score"])
 
-    return docs.withColumn("language", run("text"))
+    # Filters on a deterministic function's result would run it a second time.
+    return docs.withColumn("language", run.asNondeterministic()("text"))

@@ -165,6 +165,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             rows.append(remove(t, s, width))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return keyed.join(known, "_key", "left").withColumn("repeats", cut("text", "_copies", "_starts")).select(
+    # Filters on a deterministic function's result would run it a second time.
+    return keyed.join(known, "_key", "left").withColumn("repeats", cut.asNondeterministic()("text", "_copies", "_starts")).select(
         *[F.col(f"`{c}`") for c in docs.columns], "repeats"
     )
