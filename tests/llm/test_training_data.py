@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hydrolens.llm import chat, imatch, language, mixing, nearest, packing, passages, quality, simhash, urls
 from hydrolens.llm.batches import ready
 
@@ -238,3 +239,18 @@ def test_longest_rule_wins(spark):
     assert {r.verdict for r in got if r.rule in ("example.com/en/", "net/es/")} == {"block"}
     assert {r.host for r in got if r.page_id == 1} == {"www.example.com"}
     assert urls.judge(pages.limit(0), rules).count() == 0
+
+
+def test_pipeline_stages_keep_rows_with_repeated_or_missing_ids(spark):
+    """Made-up rows: a copy goes, repeated rows and rows without an id stay as they are."""
+    rows = [
+        (1, "one two three four", "en", "src1", 18), (1, "one two three four", "en", "src1", 18),
+        (2, "One two three four", "en", "src1", 18), (None, "a quite different text here", "en", None, 27),
+        (4, None, None, "src9", 0),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    ids = [r.doc_id for r in corpus_pipeline.one_per_group(spark, docs, "").collect()]
+    assert sorted(ids, key=str) == [1, 1, 4, None]
+    counts = Counter(r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs.where("lang = 'en'"), "").collect())
+    # The source's 12 words get 13 by weight: an epoch, and one row a second time.
+    assert (counts[1], counts[2]) in {(2, 2), (4, 1)} and counts[None] == 1
