@@ -30,14 +30,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group.
+    """One row of each near-duplicate group, one with its smallest doc_id.
 
-    Rows that share a doc_id are one document and stay together. Rows without a
-    doc_id can't be told apart and all stay.
+    Rows that repeat a doc_id, or have none, are told apart and grouped by their
+    texts like all others. A group without any doc_id keeps one row too.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    # Written first: the numbers must be the same whenever the rows are read.
+    rows = saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

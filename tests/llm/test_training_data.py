@@ -241,8 +241,8 @@ def test_longest_rule_wins(spark):
     assert urls.judge(pages.limit(0), rules).count() == 0
 
 
-def test_pipeline_stages_keep_rows_with_repeated_or_missing_ids(spark):
-    """Made-up rows: a copy goes, repeated rows and rows without an id stay as they are."""
+def test_pipeline_stages_with_repeated_or_missing_ids(spark):
+    """Made-up rows: one row of each group stays, and the mix takes rows of one id equally often."""
     rows = [
         (1, "one two three four", "en", "src1", 18), (1, "one two three four", "en", "src1", 18),
         (2, "One two three four", "en", "src1", 18), (None, "a quite different text here", "en", None, 27),
@@ -250,7 +250,18 @@ def test_pipeline_stages_keep_rows_with_repeated_or_missing_ids(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     ids = [r.doc_id for r in corpus_pipeline.one_per_group(spark, docs, "").collect()]
-    assert sorted(ids, key=str) == [1, 1, 4, None]
+    assert sorted(ids, key=str) == [1, 4, None]
     counts = Counter(r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs.where("lang = 'en'"), "").collect())
     # The source's 12 words get 13 by weight: an epoch, and one row a second time.
     assert (counts[1], counts[2]) in {(2, 2), (4, 1)} and counts[None] == 1
+
+
+def test_one_copy_of_repeated_rows_leaves_the_passage_stage(spark):
+    """Made-up texts of over 35 words, repeated with equal, different and missing ids."""
+    pick = random.Random(8)
+    same, other, lone, nameless = (" ".join(f"{pick.choice(WORDS['en'])}{pick.randrange(999)}" for _ in range(60)) for _ in range(4))
+    rows = [(7, same), (7, same), (3, other), (None, other), (9, other), (3, lone), (None, nameless), (None, nameless)]
+    docs = spark.createDataFrame([(i, t, "en", "src1", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_per_group(spark, docs, "")
+    left = corpus_pipeline.without_repeated_passages(spark, kept, "").collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(7, same), (3, other), (3, lone), (None, nameless)])
