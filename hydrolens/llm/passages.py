@@ -102,10 +102,10 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     counted in ``PARTS`` parts. Only the first row of each part is compared with
     the other parts; the rest are known to repeat and stay spread out.
     """
-    part = Window.partitionBy("window", F.pmod("_first", F.lit(PARTS))).orderBy("_first", "start")
+    part = Window.partitionBy("window", F.pmod("_text", F.lit(PARTS))).orderBy("_text", "start")
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("near", F.count("*").over(whole)).withColumn(
-        "apart", F.when(F.row_number().over(part) > 1, F.col("_first"))
+        "apart", F.when(F.row_number().over(part) > 1, F.col("_text"))
     )
     return rows.withColumn("all", F.count("*").over(Window.partitionBy("window", "apart"))).where("near > 1 OR all > 1")
 
@@ -115,46 +115,51 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     All columns of ``docs`` stay as they are, whatever their names. Null and
     empty texts have no words. Rows that repeat a text of at least ``width``
-    words lose all of it. A row without a doc_id is judged like any other, but
-    its text alone doesn't make that of other rows a repeat.
+    words lose all of it. Texts are told apart by what they say, so rows that
+    share a doc_id, or have none, are judged like any other.
     """
     keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             yield pd.DataFrame({
-                "_key": f["_key"], "doc": f["doc"], "anchors": [windows(words_of(t), width)[2] for t in f["text"]],
+                "_key": f["_key"], "anchors": [windows(words_of(t), width)[2] for t in f["text"]],
             })
 
-    found = keyed.select("_key", F.col("doc_id").cast("long").alias("doc"), "text").mapInPandas(
-        find, "_key binary, doc long, anchors array<long>"
-    )
+    found = keyed.select("_key", "text").mapInPandas(find, "_key binary, anchors array<long>")
+    # From here on a number, shorter than the key, stands for each distinct text.
     texts = saved(found.groupBy("_key").agg(
-        F.min("doc").alias("_first"), F.count("*").alias("_copies"), F.first("anchors").alias("anchors")
-    ), "anchors")
-    each = texts.select("_first", F.explode("anchors").alias("anchor"))
+        F.count("*").alias("_copies"), F.first("anchors").alias("anchors")
+    ).withColumn("_text", F.monotonically_increasing_id()), "anchors")
+    each = texts.select("_text", F.explode("anchors").alias("anchor"))
     # Written first: only a join of two shuffled tables can have its hot keys split.
     twice = saved(each.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    shared = each.join(twice, "anchor").groupBy("_first").agg(F.collect_set("anchor").alias("_shared"))
-    shared = saved(texts.drop("anchors").join(shared, "_first", "left"), "shared-anchors")
+    shared = each.join(twice, "anchor").groupBy("_text").agg(F.collect_set("anchor").alias("_shared"))
+    shared = saved(texts.drop("anchors").join(shared, "_text", "left"), "shared-anchors")
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Copies may be spread over tasks and be looked at once in each. That adds
+        # only to the counts of windows that repeat anyway.
+        seen = set()
         for f in frames:
             out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, int))]
-            for doc, first, text, wanted in zip(f["doc_id"], f["_first"], f["text"], f["_shared"]):
-                if wanted is not None and doc == first:
+            for number, text, wanted in zip(f["_text"], f["text"], f["_shared"]):
+                if wanted is not None and number not in seen:
+                    seen.add(number)
                     window, anchor, _ = windows(words_of(text), width)
                     at = np.flatnonzero(np.isin(anchor, wanted))
-                    out.append((window[at], np.full(len(at), int(first)), at))
-            yield pd.DataFrame(dict(zip(["window", "_first", "start"], map(np.concatenate, zip(*out)))))
+                    out.append((window[at], np.full(len(at), number), at))
+            yield pd.DataFrame(dict(zip(["window", "_text", "start"], map(np.concatenate, zip(*out)))))
 
-    # Both joins below read the same shuffled texts, so neither filters them first.
+    # Both joins below read the same shuffled texts, so neither filters them first
+    # and the first one names all columns too.
+    every = F.array(*[F.col(f"`{c}`").isNull() for c in docs.columns]).alias("_every")
     looked = (
-        keyed.join(shared, "_key", "left").select("doc_id", "_first", "text", "_shared")
-        .mapInPandas(look, "window long, _first long, start int")
+        keyed.join(shared, "_key", "left").select("_text", "text", "_shared", every)
+        .mapInPandas(look, "window long, _text long, start int")
     )
-    starts = repeated_rows(looked).groupBy("_first").agg(F.collect_list("start").alias("_starts"))
-    known = shared.drop("_shared").join(starts, "_first", "left")
+    starts = repeated_rows(looked).groupBy("_text").agg(F.collect_set("start").alias("_starts"))
+    known = shared.drop("_shared").join(starts, "_text", "left")
 
     @F.pandas_udf(REMOVED)
     def cut(text: pd.Series, copies: pd.Series, starts: pd.Series) -> pd.DataFrame:

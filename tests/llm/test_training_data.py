@@ -97,6 +97,25 @@ def test_repeated_passages_match_counted_windows(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_of_texts_with_shared_or_missing_ids(spark):
+    """Made-up texts: passages shared by rows that ids can't tell apart."""
+    pick = random.Random(6)
+    prose = lambda n: " ".join(f"{pick.choice(WORDS['en'])}{pick.randrange(999)}" for _ in range(n))
+    one, two, three, copy = prose(45), prose(50), prose(40), prose(70)
+    texts = [
+        (None, prose(20) + " " + one), (None, one + " " + prose(90)), (None, prose(60)), (1, prose(300) + " " + two),
+        (1, two + " " + prose(5)), (1, prose(80)), (None, copy), (None, copy), (2**60 + 1, copy[:400] + " " + three), (2**60 + 3, three),
+    ]
+    words = [t.encode().split() for _, t in texts]
+    seen = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
+    want = Counter()
+    for (i, _), w in zip(texts, words):
+        gone = {j for k in range(len(w) - 34) if seen[tuple(w[k:k + 35])] > 1 for j in range(k, k + 35)}
+        want[i, len(w), len(gone), b" ".join(x for j, x in enumerate(w) if j not in gone).decode()] += 1
+    out = passages.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, *r.repeats) for r in out) == want
+
+
 def test_packing_round_trip(docs, empty):
     text = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     tokenizer = Tokenizer.from_str(text)
