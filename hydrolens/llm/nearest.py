@@ -57,7 +57,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     """The k nearest vectors of one block for each query of another, by exact score.
 
     The k best estimates are measured first; the k-th exact score then rules out
-    every vector whose estimate plus error bound stays below it.
+    every other vector whose estimate plus error bound stays below it.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -72,7 +72,9 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
             near = near[other[near]]
             if len(near) == k:
                 floor = (vectors[near] @ query).min()
-                near = np.flatnonzero(guess + error * np.linalg.norm(query) >= floor - 1e-6 * abs(floor))
+                possible = guess + error * np.linalg.norm(query) >= floor - 1e-6 * abs(floor)
+                possible[near] = True
+                near = np.flatnonzero(possible)
             score = (vectors[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -score))[:k]
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))

@@ -171,6 +171,14 @@ def test_nearest_recall_and_odd_vectors(spark):
     assert nearest.nearest(table.limit(0), table).count() == 0
 
 
+def test_nearest_keeps_measured_copies():
+    rng = np.random.default_rng(1)
+    queries, vector = rng.standard_normal((1000, 64)), rng.standard_normal(64)
+    got = nearest.search(np.arange(1000), queries, np.arange(2000, 2025), np.tile(vector, (25, 1)), 20)
+    assert got.groupby("query_id").size().tolist() == [20] * 1000
+    assert np.allclose(got["score"], np.repeat(queries @ vector, 20))
+
+
 def test_language_held_out(docs, empty):
     model = language.learn(docs.where("doc_id % 3 != 1"))
     rows = language.identify(docs, model).collect()
