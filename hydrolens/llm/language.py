@@ -3,7 +3,8 @@
 A known word scores by its log frequency in each language. A word that is not
 known is scored by its character n-grams, from the longest length of which any
 is known. The model holds every word and n-gram with at least a fixed share of
-all that were counted, so its size has a bound that no corpus exceeds.
+all that were counted in its language, so a rare language keeps its words beside
+common ones, and the size per language has a bound that no corpus exceeds.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from hydrolens.llm.batches import saved
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4
-#: Least share of all counted words: at most 500,000 words are kept.
+#: Least share of a language's counted words: at most 500,000 words of each are kept.
 WORD_SHARE = 2e-6
-#: Least share of all counted n-grams of one length: at most 100,000 of each are kept.
+#: Least share of a language's counted n-grams of one length: at most 100,000 of each are kept.
 GRAM_SHARE = 1e-5
 #: Distinct words counted in a Python worker before they are handed on.
 HELD = 300_000
@@ -89,9 +90,9 @@ def learn(docs: DataFrame) -> DataFrame:
     parts = words.mapInPandas(count_grams, "lang string, size int, part string, n long")
     parts = parts.groupBy("lang", "size", "part").agg(F.sum("n").alias("n"))
     counts = saved(words.select("lang", F.lit(0).alias("size"), "part", "n").union(parts), "word-parts")
-    totals = counts.groupBy("size").agg(F.sum("n").alias("total"))
+    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     least = F.when(F.col("size") == 0, WORD_SHARE).otherwise(GRAM_SHARE) * F.col("total")
-    return counts.join(F.broadcast(totals), "size").where(F.col("n") >= least).select("lang", "size", "part", "n")
+    return counts.join(F.broadcast(totals), ["lang", "size"]).where(F.col("n") >= least).select("lang", "size", "part", "n")
 
 
 class Scores(dict):

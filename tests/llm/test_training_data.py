@@ -179,6 +179,16 @@ def test_nearest_keeps_measured_copies():
     assert np.allclose(got["score"], np.repeat(queries @ vector, 20))
 
 
+def test_rare_language_keeps_its_words(spark):
+    """Made-up texts: one language has a hundred thousand times the words of the other."""
+    rows = [(" ".join(WORDS["en"]) + " ", "en", 150_000), (" ".join(WORDS["fr"]), "fr", 1)]
+    docs = spark.createDataFrame([(t * n, lang) for t, lang, n in rows], "text string, lang string")
+    model = language.learn(docs)
+    assert {r.part for r in model.where("lang = 'fr' AND size = 0").collect()} == set(WORDS["fr"])
+    unseen = spark.createDataFrame([("rivières maisons sociétés",), ("rivers houses companies",)], "text string")
+    assert [r.language.lang for r in language.identify(unseen, model).collect()] == ["fr", "en"]
+
+
 def test_language_held_out(docs, empty):
     model = language.learn(docs.where("doc_id % 3 != 1"))
     rows = language.identify(docs, model).collect()
