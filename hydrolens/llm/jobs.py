@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import chat, language, mixing, nearest, packing, passages, quality, simhash, urls
+from hydrolens.llm import chat, exact, language, mixing, nearest, packing, passages, quality, simhash, urls
 from hydrolens.llm.batches import ready, saved
 from hydrolens.sources.tables import read_table
 
@@ -99,3 +99,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path and the deciding rule of every page's URL."""
     return urls.judge(read_table(ready(spark), root, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The document that stands for each one, itself or the copy of it that stays."""
+    docs = read_table(ready(spark), root, "documents", ["doc_id", "text"])
+    return exact.exact_copies(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
