@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import chat, exact, language, mixing, nearest, packing, passages, quality, simhash, urls
+from hydrolens.llm import chat, exact, language, lexical, mixing, nearest, packing, passages, quality, simhash, urls
 from hydrolens.llm.batches import ready, saved
 from hydrolens.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact.exact_copies(docs).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    index = saved(lexical.build_index(read_table(ready(spark), root, "documents", ["doc_id", "text"])), "term-index")
+    return lexical.search(index, read_table(spark, root, "benchmark"))
