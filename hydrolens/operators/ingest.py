@@ -131,18 +131,6 @@ def read_readings(spark, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS)
 
 
-def load_readings(feed: DataFrame, stored: DataFrame, stored_errors: DataFrame, out: str) -> dict[str, str]:
-    """Validate the feed and write the merged readings, the error set, the
-    quarantine and the per-file counts under ``out``. Returns the paths."""
-    classified = staged(R.classify(feed), f"{out}/classified")
-    paths = {k: f"{out}/{k}" for k in ("readings", "errors", "quarantine", "summary")}
-    write_readings(merge_readings(stored, R.valid_rows(classified)), paths["readings"])
-    write_table(union_errors(stored_errors, R.error_rows(classified)), paths["errors"])
-    write_table(R.quarantine_rows(classified), paths["quarantine"])
-    write_table(ingest_summary(classified), paths["summary"])
-    return paths
-
-
 def batch_order(df: DataFrame):
     return F.struct("arrived_at", "batch_id")
 

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators import contracts as C
 from hydrolens.operators import dashboard as D
+from hydrolens.operators import day_loads as N
 from hydrolens.operators import exports as X
 from hydrolens.operators import geo as G
+from hydrolens.operators import history as H
 from hydrolens.operators import ingest as I
 from hydrolens.operators import lookup_tables as L
 from hydrolens.operators import metering as M
 from hydrolens.operators import readings as R
 from hydrolens.operators import search as S
+from hydrolens.plans import refresh
 from hydrolens.session import prepare, run_dir
 from hydrolens.sources.tables import read_table, staged
 
@@ -349,11 +352,12 @@ def load_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and merge the feed into the stored readings; returns the
-    merged readings table as written."""
+    """The readings table after the feed was validated and merged into it. Only
+    the days that the feed changes are written."""
     prepare(spark)
-    paths = I.load_readings(_feed(spark, root), _readings(spark, root), _errors(spark, root), run_dir(spark, "load_readings"))
-    return I.read_readings(spark, paths["readings"])
+    out, stored = run_dir(spark, "load_readings"), _readings(spark, root)
+    N.load_deliveries(_feed(spark, root), 0, out, stored, _errors(spark, root), with_figures=False)
+    return N.loaded_readings(out, stored)
 
 
 def load_new_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -528,3 +532,38 @@ def register_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings whose consumption disagrees with the register's change."""
     prepare(spark)
     return M.register_gaps(_readings(spark, root))
+
+
+# History -------------------------------------------------------------------
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly consumption and charges of the contract that owned each meter at the time."""
+    prepare(spark)
+    return H.monthly_statements(_readings(spark, root), _t(spark, root, "meter_assignments"), _contracts(spark, root))
+
+
+def contract_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each contract; written with the records that can't be used."""
+    prepare(spark)
+    feed, out = _t(spark, root, "contract_feed"), run_dir(spark, "contract_history")
+    I.write_table(C.contract_quarantine(feed), f"{out}/quarantine")
+    return staged(H.contract_history(_contracts(spark, root), C.clean_contracts(feed)), f"{out}/history")
+
+
+def unusual_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Readings over five times the usual consumption of their meter and hour."""
+    prepare(spark)
+    return H.unusual_consumption(_readings(spark, root), 5, 10)
+
+
+def estimate_missing_readings(spark: SparkSession, root: str) -> DataFrame:
+    """An estimated register for each expected reading that is missing."""
+    prepare(spark)
+    return H.estimate_missing_readings(_contracts(spark, root), _readings(spark, root), SCHEDULE_FROM, SCHEDULE_TO)
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, consumption and faulty meters per zone and day, after loading both feeds."""
+    prepare(spark)
+    feeds = _t(spark, root, "contract_feed"), _contracts(spark, root), _feed(spark, root), _readings(spark, root), _errors(spark, root)
+    return refresh.refresh(*feeds, run_dir(spark, "nightly_refresh"))[-1]

@@ -56,6 +56,10 @@ FEED = _s(
     ("pos", IntegerType()), ("body", StringType()),
 )
 
+METER_ASSIGNMENTS = _s(
+    ("meter_id", StringType()), ("assigned_at", TimestampType()), ("contract_id", StringType()), ("zone", StringType()),
+)
+
 SEARCH_TERMS = _s(("search_id", LongType()), ("asked_at", TimestampType()), ("term", StringType()))
 
 DISTRICT_BOUNDARIES = _s(("name", StringType()), ("ring", RING))
@@ -73,6 +77,7 @@ TABLES = {
     "meter_readings": METER_READINGS,
     "iot_errors": IOT_ERRORS,
     "reading_feed": FEED,
+    "meter_assignments": METER_ASSIGNMENTS,
     "search_terms": SEARCH_TERMS,
     "district_boundaries": DISTRICT_BOUNDARIES,
     "area_sheet": AREA_SHEET,

@@ -1,10 +1,5 @@
 """Structured Streaming loader for reading deliveries."""
 
-from hydrolens.streaming.incremental import (
-    incremental_errors,
-    incremental_quarantine,
-    incremental_readings,
-    start_incremental,
-)
+from hydrolens.streaming.incremental import start_incremental
 
-__all__ = ["start_incremental", "incremental_readings", "incremental_errors", "incremental_quarantine"]
+__all__ = ["start_incremental"]

@@ -1,118 +1,33 @@
 """Checkpointed incremental loading of reading deliveries.
 
-The feed folder receives delivery batches as Parquet files, each delivered
-file's records inside one Parquet file. Each micro-batch takes up to
-``files_per_batch`` of them and is validated on its own: every duplicate and
-readability rule is scoped to a delivered file, so how files are grouped into
-micro-batches does not change any outcome, and larger groups only spread the
-fixed cost of a trigger. Every attempt at a micro-batch writes to a new folder
-and leaves a mark there when all its outputs are complete. Readers take one
-marked attempt per micro-batch, so an attempt cut short by a crash, or one that
-is replayed, neither loses nor doubles a row.
-
-The readings table is the stored readings merged with every loaded valid row,
-the latest write stamp winning; the merge does not depend on the order in
-which batches were processed, so a stopped and restarted stream ends with
-the same table as an unbroken run or a one-shot load. No watermark is used:
-late readings are always accepted.
+Deliveries land in the feed folder as Parquet files, each delivered file's
+records inside one of them, and are taken in the order in which they landed.
+Every micro-batch is one load (see ``operators.day_loads``): it leaves merged
+readings and errors, and dashboard figures that match them. The load's number is
+the micro-batch's, so one that is repeated after a stop replaces itself.
+Late readings are always accepted, so there is no watermark.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-from hydrolens.operators import ingest as I
-from hydrolens.operators import readings as R
-from hydrolens.operators.lookup_tables import bounded_broadcast
-from hydrolens.schemas import FEED, IOT_ERRORS
-from hydrolens.sources.tables import staged
-
-DONE = "done"
-
 
-def _load_batch(out: str):
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        # A letter first, so the folder value is always read back as text.
-        attempt = "a" + uuid.uuid4().hex
-        folder = lambda name: f"{out}/{name}/epoch={epoch_id}/attempt={attempt}"
-        classified = staged(R.classify(batch), folder("classified"))
-        parts = {
-            "valid": R.valid_rows(classified),
-            "errors": R.error_rows(classified),
-            "quarantine": R.quarantine_rows(classified),
-            "summary": I.ingest_summary(classified),
-        }
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(folder(name))
-        # Written last: an attempt without it was cut short and is never read.
-        batch.sparkSession.range(1).write.mode("errorifexists").parquet(folder(DONE))
-    return run
+from hydrolens.operators.day_loads import load_deliveries, write_first_figures
+from hydrolens.schemas import FEED
 
 
-def start_incremental(spark: SparkSession, feed_dir: str, out: str, checkpoint: str,
+def start_incremental(spark: SparkSession, feed_dir: str, out: str, checkpoint: str, stored: DataFrame, stored_errors: DataFrame,
                       files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
-    """Start the loader over ``feed_dir``, writing per-batch outputs under ``out``."""
-    stream = (
-        spark.readStream.schema(FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
-    )
-    writer = stream.writeStream.foreachBatch(_load_batch(out)).option("checkpointLocation", checkpoint)
+    """Start the loader over ``feed_dir``; its tables are kept under ``out``.
+
+    ``stored`` and ``stored_errors`` are the tables before the first load. They
+    stay as they are and must be the same at every restart.
+    """
+    write_first_figures(out, stored, stored_errors)
+    stream = spark.readStream.schema(FEED).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir)
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, number: load_deliveries(batch, number, out, stored, stored_errors)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def _part(spark: SparkSession, out: str, name: str) -> str | None:
-    path = f"{out}/{name}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return path if fs.exists(p) else None
-
-
-def one_attempt(df: DataFrame, done: DataFrame) -> DataFrame:
-    """Rows of one finished attempt of every epoch, without the two folder
-    columns. ``done`` has one row per finished attempt, a few per micro-batch,
-    and is broadcast after a size check."""
-    chosen = done.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(bounded_broadcast(chosen), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
-
-
-def _read_part(spark: SparkSession, out: str, name: str, schema=None) -> DataFrame | None:
-    if _part(spark, out, DONE) is None:
-        return None
-    folders = [StructField("epoch", IntegerType()), StructField("attempt", StringType())]
-    path, done = f"{out}/{name}", f"{out}/{DONE}"
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(StructType([*schema.fields, *folders]))
-    finished = spark.read.option("basePath", done).schema(StructType([StructField("id", LongType()), *folders]))
-    return one_attempt(reader.parquet(path), finished.parquet(done))
-
-
-def loaded_valid(spark: SparkSession, out: str) -> DataFrame | None:
-    return _read_part(spark, out, "valid")
-
-
-def incremental_readings(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
-    """The readings table after every batch loaded so far."""
-    valid = loaded_valid(spark, out)
-    if valid is None:
-        return stored
-    return I.merge_readings(stored, valid)
-
-
-def incremental_errors(spark: SparkSession, out: str, stored_errors: DataFrame) -> DataFrame:
-    new = _read_part(spark, out, "errors", IOT_ERRORS)
-    if new is None:
-        return stored_errors.select("meter_id", "ts", "error_type")
-    return I.union_errors(stored_errors, new)
-
-
-def incremental_quarantine(spark: SparkSession, out: str) -> DataFrame | None:
-    return _read_part(spark, out, "quarantine")

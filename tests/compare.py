@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "service_contracts", "contract_feed", "meter_readings", "iot_errors", "reading_feed",
-    "search_terms", "district_boundaries", "area_sheet", "category_sheet",
+    "search_terms", "meter_assignments", "district_boundaries", "area_sheet", "category_sheet",
 ]
 
 

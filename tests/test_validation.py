@@ -15,7 +15,6 @@ from hydrolens.operators import ingest as I
 from hydrolens.schemas import IOT_ERRORS, METER_READINGS
 from hydrolens.session import prepare
 from hydrolens.sources import read_json_array_files
-from hydrolens.streaming.incremental import one_attempt
 
 T0, T1, T2 = "2025-04-01 00:00", "2025-04-01 08:00", "2025-04-01 16:00"
 
@@ -157,27 +156,6 @@ def test_bloom_filter_against_exact_flags_on_the_whole_feed(spark, sf01):
     assert all(r.false_flags <= 0.001 * r.firsts for r in per_file)
 
 
-def test_replayed_micro_batch_is_counted_once(spark, feed, tmp_path):
-    from hydrolens.streaming import incremental as S
-
-    out = str(tmp_path / "out")
-    run = S._load_batch(out)
-    run(feed, 0)
-    run(feed, 0)  # the same micro-batch again, as after a failure
-    stored = spark.createDataFrame([], R.valid_rows(R.classify(feed)).select(*I.READING_COLUMNS).schema)
-    once = I.merge_readings(stored, R.valid_rows(R.classify(feed)))
-    assert sorted(map(tuple, S.incremental_readings(spark, out, stored).collect())) == sorted(
-        map(tuple, once.collect())
-    )
-    errors = R.error_rows(R.classify(feed)).distinct()
-    empty_errors = spark.createDataFrame([], errors.schema)
-    assert sorted(map(tuple, S.incremental_errors(spark, out, empty_errors).collect())) == sorted(
-        map(tuple, errors.collect())
-    )
-    quarantine = S.incremental_quarantine(spark, out)
-    assert quarantine.count() == R.quarantine_rows(R.classify(feed)).count()
-
-
 def test_delay_profile_against_exact_quantiles(spark, sf01):
     import math
 
@@ -245,9 +223,3 @@ def test_appending_loader_stores_each_new_key_once(spark, tmp_path):
         stored, errors = I.read_readings(spark, paths["readings"]), spark.read.schema(IOT_ERRORS).parquet(paths["errors"])
         assert [(r.meter_id, r.register) for r in stored.collect()] == [("M1", 6)]
         assert [r.error_type for r in errors.collect()] == ["DUPLICADO"]
-
-
-def test_unfinished_attempts_are_not_read(spark):
-    rows = spark.createDataFrame([(1, 0, "a1"), (2, 0, "a2"), (3, 0, "a2"), (4, 1, "a9")], "x int, epoch int, attempt string")
-    done = spark.createDataFrame([(0, "a2"), (0, "a3")], "epoch int, attempt string")
-    assert sorted(r.x for r in one_attempt(rows, done).collect()) == [2, 3]
