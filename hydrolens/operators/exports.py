@@ -51,14 +51,10 @@ def raw_snapshot_rows(feed: DataFrame, contracts: DataFrame) -> DataFrame:
         k = F.col(f"k_{name}")
         return F.coalesce(F.when(R.numeric_kind(k), F.col(f"n_{name}")), F.lit(0))
 
-    rows = R.usable(feed).select(
-        "file", "pos", "meter_id", "ts",
-        as_given("model").alias("model"),
-        as_given("status").alias("status"),
-        number("register").alias("register"),
-        number("consumption").alias("consumption"),
-        F.coalesce(F.col("x_charge"), F.lit("$0.00")).alias("charge"),
-    )
+    rows = R.usable(feed, {
+        "model": as_given("model"), "status": as_given("status"), "register": number("register"),
+        "consumption": number("consumption"), "charge": F.coalesce(F.col("x_charge"), F.lit("$0.00")),
+    }).select("file", "pos", "meter_id", "ts", "model", "status", "register", "consumption", "charge")
     return rows.join(owners(contracts), "meter_id", "inner")
 
 

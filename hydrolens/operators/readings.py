@@ -8,7 +8,9 @@ Every per-file or per-key decision is an aggregate that Spark combines map-side
 (``groupBy(...).agg(min(...))``) and then joins back on its key, instead of a
 window over the whole group: a stuck meter that fills a tenth of a file, or a
 file that holds a third of a delivery, is then pre-aggregated before the
-shuffle, and adaptive execution splits the skewed join partitions.
+shuffle. The aggregate is written before it is joined back, because adaptive
+execution splits a hot key only in a join of two tables that are both shuffled
+for it.
 """
 
 from __future__ import annotations
@@ -94,22 +96,6 @@ def parse_records(feed: DataFrame) -> DataFrame:
     return df.withColumn("keyed", F.col("meter_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def unreadable_by_file(parsed: DataFrame) -> DataFrame:
-    """Per file, whether any of its bodies is not well-formed JSON: one
-    map-side combined aggregate over the file column alone."""
-    return parsed.groupBy("file").agg((F.max((~F.col("well_formed")).cast("int")) > 0).alias("unreadable"))
-
-
-def with_unreadable(parsed: DataFrame) -> DataFrame:
-    """Tag every row with whether its file is unreadable.
-
-    The per-file table is tiny next to the feed; adaptive execution turns this
-    join into a broadcast once its real size is known, and splits the feed
-    side if one file is very large.
-    """
-    return parsed.join(unreadable_by_file(parsed), "file", "left")
-
-
 def quarantine_reason() -> Column:
     return (
         F.when(F.coalesce(F.col("unreadable"), F.lit(False)), F.lit(UNREADABLE_FILE))
@@ -126,13 +112,19 @@ PARSED_KEY_COLUMNS = ["file", "pos", "meter_id", "ts", "keyed", "well_formed"]
 def usable_rows(parsed: DataFrame) -> DataFrame:
     """Rows of a parsed feed (at least ``PARSED_KEY_COLUMNS``) that a load
     can key: readable file, object, meter and time."""
-    tagged = with_unreadable(parsed)
-    return tagged.filter(~F.coalesce(F.col("unreadable"), F.lit(False)) & F.col("keyed"))
+    cut_off = parsed.filter("NOT well_formed").select("file").distinct()
+    return parsed.filter("keyed").join(bounded_broadcast(cut_off), "file", "left_anti")
+
 
+def usable(feed: DataFrame, columns: dict[str, Column] | None = None) -> DataFrame:
+    """Feed records that a load can key, with more ``columns`` of the parsed record.
 
-def usable(feed: DataFrame) -> DataFrame:
-    """Parsed feed records that a load can key."""
-    return usable_rows(parse_records(feed))
+    The feed is parsed once: these few columns are written to the shared folder,
+    and everything else reads them there.
+    """
+    stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
+    parsed = parse_records(feed).select(*stamp, *PARSED_KEY_COLUMNS, *[c.alias(n) for n, c in (columns or {}).items()])
+    return usable_rows(staged(parsed, run_dir(feed.sparkSession, "parsed")))
 
 
 def first_positions(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -147,10 +139,10 @@ def first_positions(df: DataFrame, keys: list[str], order: list[str], name: str)
 def flag_earlier(df: DataFrame, keys: list[str], order: list[str], flag: str) -> DataFrame:
     """``flag`` is true on every row after the first of its key in ``order``.
 
-    Written as min-per-key plus an equi-join rather than a window so that a
-    hot key never lands whole in one task.
+    The first positions are an aggregate, combined before the shuffle, and
+    written before they are joined back, so that a hot key can be split.
     """
-    firsts = first_positions(df, keys, order, "_first")
+    firsts = staged(first_positions(df, keys, order, "_first"), run_dir(df.sparkSession, "first-positions"))
     me = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     return df.join(firsts, keys, "inner").withColumn(flag, me > F.col("_first")).drop("_first")
 
@@ -249,6 +241,7 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
     )
     rows = staged(rows, run_dir(feed.sparkSession, "parsed"))
     firsts = first_positions(rows.filter("keyed"), ["file", *KEY], ["pos"], "_first")
+    firsts = staged(firsts, run_dir(feed.sparkSession, "first-positions"))
     cut_off = rows.filter("NOT well_formed").select("file").distinct().withColumn("unreadable", F.lit(True))
     rows = rows.join(bounded_broadcast(cut_off), "file", "left")
     quarantined = F.coalesce(F.col("unreadable"), F.lit(False)) | ~F.col("keyed")
@@ -397,7 +390,6 @@ def audit_coded(feed: DataFrame) -> DataFrame:
     date cannot be read are skipped. Codes use the raw text, untrimmed:
     '1' automatic, '2' manual, else 'X'.
     """
-    kept = with_typed(usable(feed)).filter(F.col("casts_ok"))
     k = F.col("k_status")
     raw = F.when(k == "STRING", F.col("x_status"))
     code = F.when(raw == STATUS_AUTOMATIC, "1").when(raw == STATUS_MANUAL, "2").otherwise("X")
@@ -406,9 +398,11 @@ def audit_coded(feed: DataFrame) -> DataFrame:
         .when(k == "STRING", F.col("x_status"))
         .otherwise(F.to_json(J.field(F.col("v"), "Estado")))
     )
-    return kept.select(
-        "file", "pos", "meter_id", "ts", code.alias("status_code"), raw_text.alias("raw_status"),
-        "antenna", "model", "register", "consumption", "charge_usd", "installed_on",
+    columns = {"status_code": code, "raw_status": raw_text, **{n: c for n, c in typed_values().items() if n != "status"}}
+    numbers = ["antenna", "register", "consumption", "charge_usd", "installed_on"]
+    return usable(feed, columns).dropna(subset=numbers).select(
+        "file", "pos", "meter_id", "ts", "status_code", "raw_status", "antenna", "model", "register", "consumption",
+        "charge_usd", "installed_on",
     )
 
 
