@@ -26,8 +26,8 @@ from hydrolens.llm.batches import saved
 WIDTH = 35
 #: Words in the runs that anchors are chosen from.
 RUN = 8
-#: Parts that the rows of one window are counted in.
-PARTS = 32
+#: Rows of one anchor from which its windows are counted in parts, and the parts.
+HOT, PARTS = 10_000, 32
 REMOVED = "n_words long, n_removed long, kept string"
 
 
@@ -96,29 +96,34 @@ def remove(text: str | None, starts: np.ndarray | None, width: int = WIDTH) -> t
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
-    """The rows whose ``window`` occurs more than once.
+    """``_text`` and ``start`` of the rows whose ``window`` occurs more than once.
 
-    A window may occur in a large share of all documents, so its rows are first
-    counted in ``PARTS`` parts. Only the first row of each part is compared with
-    the other parts; the rest are known to repeat and stay spread out.
+    A window may occur in a large share of all documents. Those with a ``part`` are
+    therefore first counted within their part, and only the single rows and one
+    row of each part are compared with the other parts. The rest need no second look.
     """
-    part = Window.partitionBy("window", F.pmod("_text", F.lit(PARTS))).orderBy("_text", "start")
+    part = Window.partitionBy("window", "part").orderBy("_text", "start")
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumn("near", F.count("*").over(whole)).withColumn(
-        "apart", F.when(F.row_number().over(part) > 1, F.col("_text"))
-    )
-    return rows.withColumn("all", F.count("*").over(Window.partitionBy("window", "apart"))).where("near > 1 OR all > 1")
+    rows = rows.withColumns({"near": F.count("*").over(whole), "place": F.row_number().over(part)})
+    # The conditions use the counts, so that both branches read the same shuffled rows.
+    again = rows.where(F.col("near") > F.when(F.col("part").isNull() | (F.col("place") > 1), 1).otherwise(F.col("near")))
+    first = rows.where(F.when(F.col("part").isNotNull(), F.col("place")) == 1)
+    first = first.withColumn("all", F.sum("near").over(Window.partitionBy("window"))).where("all > 1")
+    return again.select("_text", "start").union(first.select("_text", "start"))
 
 
 def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with a column ``repeats``: n_words, n_removed and the kept text.
 
-    All columns of ``docs`` stay as they are, whatever their names. Null and
+    All columns of ``docs`` stay as they are, whatever their names; only one
+    called ``repeats`` is replaced. Null and
     empty texts have no words. Rows that repeat a text of at least ``width``
     words lose all of it. Texts are told apart by what they say, so rows that
     share a doc_id, or have none, are judged like any other.
     """
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}  # so that no column clashes with those below
+    text = F.col(f"c{docs.columns.index('text')}")
+    keyed = docs.toDF(*names).withColumn("_key", F.unhex(F.md5(F.coalesce(text, F.lit("")))))
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -126,15 +131,17 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 "_key": f["_key"], "anchors": [windows(words_of(t), width)[2] for t in f["text"]],
             })
 
-    found = keyed.select("_key", "text").mapInPandas(find, "_key binary, anchors array<long>")
+    found = keyed.select("_key", text.alias("text")).mapInPandas(find, "_key binary, anchors array<long>")
     # From here on a number, shorter than the key, stands for each distinct text.
     texts = saved(found.groupBy("_key").agg(
         F.count("*").alias("_copies"), F.first("anchors").alias("anchors")
     ).withColumn("_text", F.monotonically_increasing_id()), "anchors")
     each = texts.select("_text", F.explode("anchors").alias("anchor"))
     # Written first: only a join of two shuffled tables can have its hot keys split.
-    twice = saved(each.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    shared = each.join(twice, "anchor").groupBy("_text").agg(F.collect_set("anchor").alias("_shared"))
+    twice = saved(each.groupBy("anchor").count().where("count > 1"), "repeated-anchors")
+    shared = each.join(twice, "anchor").groupBy("_text").agg(
+        F.collect_set("anchor").alias("_shared"), F.collect_set(F.when(F.col("count") > HOT, F.col("anchor"))).alias("_hot")
+    )
     shared = saved(texts.drop("anchors").join(shared, "_text", "left"), "shared-anchors")
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,24 +149,25 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         # only to the counts of windows that repeat anyway.
         seen = set()
         for f in frames:
-            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, int))]
-            for number, text, wanted in zip(f["_text"], f["text"], f["_shared"]):
+            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, float))]
+            for number, text, wanted, hot in zip(f["_text"], f["text"], f["_shared"], f["_hot"]):
                 if wanted is not None and number not in seen:
                     seen.add(number)
                     window, anchor, _ = windows(words_of(text), width)
                     at = np.flatnonzero(np.isin(anchor, wanted))
-                    out.append((window[at], np.full(len(at), number), at))
-            yield pd.DataFrame(dict(zip(["window", "_text", "start"], map(np.concatenate, zip(*out)))))
+                    part = np.where(np.isin(anchor[at], hot), number % PARTS, np.nan)
+                    out.append((window[at], np.full(len(at), number), at, part))
+            yield pd.DataFrame(dict(zip(["window", "_text", "start", "part"], map(np.concatenate, zip(*out)))))
 
     # Both joins below read the same shuffled texts, so neither filters them first
     # and the first one names all columns too.
-    every = F.array(*[F.col(f"`{c}`").isNull() for c in docs.columns]).alias("_every")
+    every = F.array(*[F.col(c).isNull() for c in names]).alias("_every")
     looked = (
-        keyed.join(shared, "_key", "left").select("_text", "text", "_shared", every)
-        .mapInPandas(look, "window long, _text long, start int")
+        keyed.join(shared, "_key", "left").select("_text", text.alias("text"), "_shared", "_hot", every)
+        .mapInPandas(look, "window long, _text long, start int, part double")
     )
     starts = repeated_rows(looked).groupBy("_text").agg(F.collect_set("start").alias("_starts"))
-    known = shared.drop("_shared").join(starts, "_text", "left")
+    known = shared.drop("_shared", "_hot").join(starts, "_text", "left")
 
     @F.pandas_udf(REMOVED)
     def cut(text: pd.Series, copies: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -171,6 +179,6 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     # Filters on a deterministic function's result would run it a second time.
-    return keyed.join(known, "_key", "left").withColumn("repeats", cut.asNondeterministic()("text", "_copies", "_starts")).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "repeats"
+    return keyed.join(known, "_key", "left").withColumn("repeats", cut.asNondeterministic()(text, "_copies", "_starts")).select(
+        *[F.col(c).alias(name) for c, name in names.items() if name != "repeats"], "repeats"
     )

@@ -54,14 +54,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` (bigint) for every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, columns to ``keep`` and the ``fingerprint`` (bigint) for every row of ``docs``."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            yield pd.DataFrame({"doc_id": f["doc_id"], "fingerprint": [fingerprint(t, shingle_words) for t in f["text"]]})
+    @F.pandas_udf("long")
+    def of(text: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in text], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, of("text").alias("fingerprint"))
 
 
 def near_pairs(prints: np.ndarray, group: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -188,20 +188,21 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every document.
 
     ``component_id`` is the smallest doc_id reachable over links, the
     document's own included. Null and empty texts have fingerprint zero and are
     linked like any other. Rows with a null doc_id get the group of their
-    fingerprint. Other columns of ``docs`` are not looked at.
+    fingerprint. Columns to ``keep`` follow; others of ``docs`` are not looked at.
     """
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
+    prints = saved(fingerprints(docs, shingle_words, keep), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     found = components(links(nodes.where("node IS NOT NULL"), radius))
     grouped = nodes.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
     )
-    return prints.join(grouped, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    # Written first: only a join of two shuffled tables can have its hot keys split.
+    return prints.join(saved(grouped, "fingerprint-groups"), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )

@@ -83,7 +83,10 @@ def test_components_of_long_chains(spark):
     assert got == {i: 0 if i <= 20 or i == 100 else 21 for i in [*range(1, 21), *range(22, 41), 100]}
 
 
-def test_repeated_passages_match_counted_windows(docs, empty):
+@pytest.mark.parametrize("hot", [passages.HOT, 1])
+def test_repeated_passages_match_counted_windows(docs, empty, monkeypatch, hot):
+    monkeypatch.setattr(passages, "HOT", hot)
+    docs = docs.withColumns({"_text": F.lit(1), "_copies": F.lit(9), "_starts": F.lit("x"), "_key": F.lit(2)})
     words = {i: (t or "").encode().split() for i, t, *_ in made_up_docs()}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
     want = {}
@@ -97,8 +100,10 @@ def test_repeated_passages_match_counted_windows(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
-def test_repeated_passages_of_texts_with_shared_or_missing_ids(spark):
+@pytest.mark.parametrize("hot", [passages.HOT, 1])
+def test_repeated_passages_of_texts_with_shared_or_missing_ids(spark, monkeypatch, hot):
     """Made-up texts: passages shared by rows that ids can't tell apart."""
+    monkeypatch.setattr(passages, "HOT", hot)
     pick = random.Random(6)
     prose = lambda n: " ".join(f"{pick.choice(WORDS['en'])}{pick.randrange(999)}" for _ in range(n))
     one, two, three, copy = prose(45), prose(50), prose(40), prose(70)
@@ -234,7 +239,7 @@ def test_budgets_go_to_siblings_first(spark):
     got = {r.path.source: r.budget for r in mixing.budgets(leaves, 400, {}).collect()}
     assert got == {"1": 10, "2": 90, "3": 100, "4": 200, "5": 0}
     got = {r.path.source: r.budget for r in mixing.budgets(leaves, 2400, {"domain": {"a": 3.0}}).collect()}
-    assert got == {"1": 10, "2": 1000, "3": 790, "4": 600, "5": 0} or sum(got.values()) == 2400
+    assert got == {"1": 10, "2": 890, "3": 900, "4": 600, "5": 0}
 
 
 def test_mix_takes_exact_prefixes(docs, empty):
