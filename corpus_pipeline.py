@@ -32,16 +32,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate group, one with its smallest doc_id.
 
-    Rows that repeat a doc_id, or have none, are told apart and grouped by their
-    texts like all others. A group without any doc_id keeps one row too.
+    Rows that repeat a doc_id, or have none, are grouped by their texts like all
+    others. A group without any doc_id keeps one row too, and so do rows that are
+    the same in every column.
     """
-    # Written first: the numbers must be the same whenever the rows are read.
-    rows = saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered")
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*COLUMNS)
+    docs = docs.select(*COLUMNS).withColumn("_key", F.unhex(F.sha2(F.to_json(F.struct(*COLUMNS)), 256)))
+    # Row numbers stand in for doc_ids; the texts themselves are not written again.
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.col("doc_id").alias("_id"), "_key")
+    groups = simhash.near_duplicates(rows, keep=("_id", "_key"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    return docs.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
