@@ -97,9 +97,9 @@ def parse_records(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_reason() -> Column:
+    """Why a record of a readable file can't be keyed."""
     return (
-        F.when(F.coalesce(F.col("unreadable"), F.lit(False)), F.lit(UNREADABLE_FILE))
-        .when(~F.col("is_object"), F.lit(NOT_AN_OBJECT))
+        F.when(~F.col("is_object"), F.lit(NOT_AN_OBJECT))
         .when(F.col("meter_id").isNull(), F.lit(NO_METER))
         .when(F.col("ts").isNull(), F.lit(BAD_TIME))
     )
@@ -229,39 +229,39 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
     and VARIANT never travel through that shuffle.
 
     The feed is parsed once: the parsed columns are written to the shared
-    folder, and everything else reads them there. Only files with a malformed
-    element are joined by file, and by the time rows are joined to the first
-    position of their key, only quarantined ones still carry their text.
+    folder, with the raw text only of records that can't be keyed. The few files
+    with a malformed element are taken whole from the feed instead.
     """
     extra = extra or {}
+    spark = feed.sparkSession
     stamp = [c for c in ("batch_id", "arrived_at") if c in feed.columns]
     rows = with_typed(parse_records(feed)).select(
-        *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "well_formed", "body", *TYPED,
+        *stamp, "file", "pos", "meter_id", "ts", "keyed", "is_object", "well_formed",
+        F.when(~F.col("keyed"), F.col("body")).alias("body"), *TYPED,
         status_outcome().alias("status_outcome"), *[c.alias(n) for n, c in extra.items()],
     )
-    rows = staged(rows, run_dir(feed.sparkSession, "parsed"))
-    firsts = first_positions(rows.filter("keyed"), ["file", *KEY], ["pos"], "_first")
-    firsts = staged(firsts, run_dir(feed.sparkSession, "first-positions"))
-    cut_off = rows.filter("NOT well_formed").select("file").distinct().withColumn("unreadable", F.lit(True))
-    rows = rows.join(bounded_broadcast(cut_off), "file", "left")
-    quarantined = F.coalesce(F.col("unreadable"), F.lit(False)) | ~F.col("keyed")
-    rows = rows.select(
-        "*", quarantined.alias("_q"),
-        F.when(quarantined, quarantine_reason()).alias("reason"),
-    ).withColumn("body", F.when(F.col("_q"), F.col("body")))
-    rows = rows.join(firsts, ["file", "meter_id", "ts"], "left")
-    dup = F.when(~F.col("_q"), F.col("pos") > F.col("_first"))
+    rows = staged(rows, run_dir(spark, "parsed"))
+    firsts = staged(first_positions(rows.filter("keyed"), ["file", *KEY], ["pos"], "_first"), run_dir(spark, "first-positions"))
+    cut_off = bounded_broadcast(rows.filter("NOT well_formed").select("file").distinct())
+    readable = rows.join(cut_off, "file", "left_anti").join(firsts, ["file", *KEY], "left")
+    dup = F.when(F.col("keyed"), F.col("pos") > F.col("_first"))
     outcome = (
-        F.when(F.col("_q"), F.lit(QUARANTINE))
+        F.when(~F.col("keyed"), F.lit(QUARANTINE))
         .when(dup, F.lit(DUPLICATE))
         .otherwise(F.col("status_outcome"))
     )
-    keep_if_keyed = lambda c: F.when(~F.col("_q"), F.col(c)).alias(c)
-    return rows.select(
+    keep_if_keyed = lambda c: F.when(F.col("keyed"), F.col(c)).alias(c)
+    readable = readable.select(
         *stamp, "file", "pos", keep_if_keyed("meter_id"), keep_if_keyed("ts"),
-        *[keep_if_keyed(c) for c in TYPED], *extra.keys(),
-        dup.alias("dup"), outcome.alias("outcome"), "reason", "body",
+        *[keep_if_keyed(c) for c in TYPED], *extra.keys(), dup.alias("dup"), outcome.alias("outcome"),
+        F.when(~F.col("keyed"), quarantine_reason()).alias("reason"), "body",
     )
+    given = {*stamp, "file", "pos", "body"}
+    stated = {"outcome": QUARANTINE, "reason": UNREADABLE_FILE}
+    unreadable = feed.join(cut_off, "file", "left_semi").select(*[
+        F.col(f.name) if f.name in given else F.lit(stated.get(f.name)).cast(f.dataType).alias(f.name) for f in readable.schema
+    ])
+    return readable.unionByName(unreadable)
 
 
 TYPED_TYPES = {

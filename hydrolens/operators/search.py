@@ -130,7 +130,8 @@ def contract_detail(terms: DataFrame, contracts: DataFrame, readings: DataFrame,
     both = by_id.unionByName(by_name)
     chosen = both.groupBy("t").agg(F.min_by("contract_id", "tier").alias("contract_id"))
     lists = contracts.select("contract_id", (F.coalesce(F.size("meters"), F.lit(0)) > 0).alias("has_meters"))
-    nested = nest_readings(contract_readings(contracts, readings, ts), ["contract_id"])
+    found = contracts.join(chosen, "contract_id", "left_semi")
+    nested = nest_readings(contract_readings(found, readings, ts), ["contract_id"])
     resolved = chosen.join(lists, "contract_id", "left").join(nested, "contract_id", "left")
     outcome = (
         F.when(F.col("contract_id").isNull(), F.lit("no contract"))
@@ -148,7 +149,8 @@ def identify_contracts(terms: DataFrame, contracts: DataFrame, readings: DataFra
     """All contracts of the first matching tier (id, name, meter) that have a
     reading at ``ts``; a search with none gives one row with NULLs."""
     matches = tier_matches(terms, contracts).select("t", "contract_id")
-    nested = nest_readings(contract_readings(contracts, readings, ts), ["contract_id"])
+    found = contracts.join(matches, "contract_id", "left_semi")
+    nested = nest_readings(contract_readings(found, readings, ts), ["contract_id"])
     kept = matches.join(nested, "contract_id", "inner")
     # A left join gives each search its kept contracts, or one row of NULLs.
     return trimmed_terms(terms).join(kept, "t", "left").select("search_id", "contract_id", "readings")
