@@ -143,9 +143,9 @@ class Scores(dict):
 
     def best(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood of a typical word."""
-        words = words_of(text)
-        if not words or not self.langs:
+        if not self.langs or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
+        words = words_of(text)
         total = np.zeros(len(self.langs))
         for at in range(0, len(words), 100_000):
             if len(self) + 100_000 > len(self.table):

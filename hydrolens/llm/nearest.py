@@ -73,7 +73,8 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
             if len(near) == k:
                 floor = (vectors[near] @ query).min()
                 possible = guess + error * np.linalg.norm(query) >= floor - 1e-6 * abs(floor)
-                possible[near] = True
+                least = guess[near].min()  # copies of a measured vector share its estimate
+                possible |= guess >= least - 1e-6 * abs(least)
                 near = np.flatnonzero(possible)
             score = (vectors[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -score))[:k]

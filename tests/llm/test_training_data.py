@@ -307,3 +307,20 @@ def test_one_copy_of_repeated_rows_leaves_the_passage_stage(spark):
     kept = corpus_pipeline.one_per_group(spark, docs, "")
     left = corpus_pipeline.without_repeated_passages(spark, kept, "").collect()
     assert Counter((r.doc_id, r.text) for r in left) == Counter([(7, same), (3, other), (3, lone), (None, nameless)])
+
+
+def test_signs_that_are_no_letters_have_no_language(docs, spark):
+    model = language.learn(docs)
+    odd = spark.createDataFrame([("½",), ("² Ⅷ ①",), ("½ the river",)], "text string")
+    assert [r.language.lang for r in language.identify(odd, model).collect()] == [language.UNKNOWN, language.UNKNOWN, "en"]
+
+
+def test_equal_vectors_are_found_by_smallest_id():
+    """25 copies of the nearest vector among made-up others: the 20 smallest ids count."""
+    made = np.random.default_rng(4)
+    vectors = made.normal(size=(600, 64))
+    for query in made.normal(size=(40, 64)):
+        vectors[100:125] = 0.35 * query + made.normal(size=64)
+        found = nearest.search(np.array([-1]), query[None], np.arange(600), vectors, 20)
+        exact = np.lexsort((np.arange(600), -(vectors * query).sum(axis=1)))[:20]
+        assert found["vec_id"].tolist() == exact.tolist()
