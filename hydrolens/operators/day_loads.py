@@ -63,18 +63,20 @@ def figures(readings: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 def load_deliveries(feed: DataFrame, load: int, root: str, stored: DataFrame, stored_errors: DataFrame,
-                    with_figures: bool = True) -> None:
+                    with_figures: bool = True, classified: DataFrame | None = None) -> None:
     """Validate ``feed`` and merge it into the tables under ``root``, as load number ``load``.
 
     Doing a load again, or again after it was cut short, gives the same tables.
     ``stored`` and ``stored_errors`` are the tables as they were before any load.
+    A feed that was classified and written before is given as ``classified`` too.
     """
     spark = feed.sparkSession
     attempt = "a" + uuid.uuid4().hex  # a letter first, so that it is read back as text
     folder = lambda name: f"{root}/{name}/load={load}-{attempt}"
     before = T.recorded(spark, root, load)
     was = lambda name: before.get(name, {})
-    classified = staged(R.classify(feed), folder("classified"))
+    if classified is None:
+        classified = staged(R.classify(feed), folder("classified"))
     valid, failed = R.valid_rows(classified), R.error_rows(classified)
 
     read_days = T.days_of(valid)
@@ -97,6 +99,17 @@ def load_deliveries(feed: DataFrame, load: int, root: str, stored: DataFrame, st
     T.record(spark, root, load, attempt, [*parts, (QUARANTINE, None, folder(QUARANTINE)), (SUMMARY, None, folder(SUMMARY))])
 
 
+def add_readings(rows: DataFrame, load: int, root: str, stored: DataFrame) -> None:
+    """Merge readings with their write stamp into the table under ``root``, as load number ``load``."""
+    spark = rows.sparkSession
+    attempt = "a" + uuid.uuid4().hex
+    folder = f"{root}/{READINGS}/load={load}-{attempt}"
+    days = T.days_of(rows)
+    before = T.current(stamped(stored), T.recorded(spark, root, load).get(READINGS, {}), STAMPED, days)
+    T.write_days(merge_stamped(before, rows), folder)
+    T.record(spark, root, load, attempt, [(READINGS, d, folder) for d in days])
+
+
 def loaded_readings(root: str, stored: DataFrame) -> DataFrame:
     """The readings table after all loads under ``root``."""
     changed = T.recorded(stored.sparkSession, root).get(READINGS, {})

@@ -28,21 +28,25 @@ def ownership(assignments: DataFrame) -> DataFrame:
     ).where("contract_id IS NOT NULL")
 
 
+def with_owner(readings: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``readings`` with contract_id and zone of the meter's owner at the time, null if it had none."""
+    owned = staged(ownership(assignments), run_dir(readings.sparkSession, "ownership")).alias("o")
+    read = readings.alias("r")
+    then = (
+        (F.col("r.meter_id") == F.col("o.meter_id")) & (F.col("r.ts") >= F.col("o.since"))
+        & (F.col("o.until").isNull() | (F.col("r.ts") < F.col("o.until")))
+    )
+    return read.join(owned, then, "left").select("r.*", "o.contract_id", "o.zone")
+
+
 def monthly_statements(readings: DataFrame, assignments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Consumption and charges per month, contract and zone.
 
     A reading counts for the owner of its meter at its time, or for no contract
     (null) if the meter had none, so the totals are those of all readings.
     """
-    owned = staged(ownership(assignments), run_dir(readings.sparkSession, "ownership"))
-    read, own = readings.select("meter_id", "ts", "consumption", "charge_usd").alias("r"), owned.alias("o")
-    then = (
-        (F.col("r.meter_id") == F.col("o.meter_id")) & (F.col("r.ts") >= F.col("o.since"))
-        & (F.col("o.until").isNull() | (F.col("r.ts") < F.col("o.until")))
-    )
-    per_meter = read.join(own, then, "left").groupBy(
-        F.trunc("r.ts", "month").alias("month"), "o.contract_id", "o.zone", "r.meter_id"
-    ).agg(
+    read = with_owner(readings.select("meter_id", "ts", "consumption", "charge_usd"), assignments)
+    per_meter = read.groupBy(F.trunc("ts", "month").alias("month"), "contract_id", "zone", "meter_id").agg(
         F.count("*").alias("readings"), F.sum(consumption()).alias("consumption"),
         F.sum(F.coalesce("charge_usd", F.lit(0).cast("decimal(12,2)"))).alias("charges"),
     )

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrolens.operators import categories as Y
 from hydrolens.operators import contracts as C
+from hydrolens.operators import corrections as K
+from hydrolens.operators import customers as U
 from hydrolens.operators import dashboard as D
 from hydrolens.operators import day_loads as N
 from hydrolens.operators import exports as X
@@ -22,7 +25,9 @@ from hydrolens.operators import lookup_tables as L
 from hydrolens.operators import metering as M
 from hydrolens.operators import readings as R
 from hydrolens.operators import search as S
+from hydrolens.operators import suggestions as W
 from hydrolens.plans import refresh
+from hydrolens.schemas import READING_COLUMNS
 from hydrolens.session import prepare, run_dir
 from hydrolens.sources.tables import read_table, staged
 
@@ -32,6 +37,7 @@ SUMMARY_FROM = "2025-05-01 00:00:00"
 SUMMARY_TO = "2025-06-05 16:00:00"
 SCHEDULE_FROM = "2025-05-01"
 SCHEDULE_TO = "2025-05-30"
+BILLED_MONTH = "2025-05-01"
 LOOKUP_CONTRACT = "CT-00000001"
 LOOKUP_METER = "MD-00000000A1"
 MAP_BOX = (-17.45, -17.35, -66.25, -66.15)  # lat_min, lat_max, lon_min, lon_max
@@ -567,3 +573,43 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     feeds = _t(spark, root, "contract_feed"), _contracts(spark, root), _feed(spark, root), _readings(spark, root), _errors(spark, root)
     return refresh.refresh(*feeds, run_dir(spark, "nightly_refresh"))[-1]
+
+
+# Corrections and customers --------------------------------------------------
+
+def bill_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Bills of the closed month that the delivered readings change."""
+    prepare(spark)
+    return K.bill_corrections(_readings(spark, root), load_readings(spark, root), _t(spark, root, "meter_assignments"), BILLED_MONTH)
+
+
+def recover_rejected_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Good readings that a load rejected because of a faulty record before them.
+
+    The load is followed by a second one that adds them to the readings table.
+    """
+    prepare(spark)
+    out, feed, stored = run_dir(spark, "recover_rejected_readings"), _feed(spark, root), _readings(spark, root)
+    classified = staged(K.classify_with_reason(feed), f"{out}/outcomes")
+    N.load_deliveries(feed, 0, out, stored, _errors(spark, root), with_figures=False, classified=classified)
+    found = staged(K.recoverable_readings(classified, N.loaded_readings(out, stored)), f"{out}/recovered")
+    N.add_readings(found, 1, out, stored)
+    return found.select(*READING_COLUMNS, "file", "pos", "claimed_by")
+
+
+def customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts, meters, consumption and charges of each customer."""
+    prepare(spark)
+    return U.customer_accounts(_contracts(spark, root), _readings(spark, root))
+
+
+def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """What searches without a result may have meant."""
+    prepare(spark)
+    return W.search_suggestions(_t(spark, root, "search_terms"), _contracts(spark, root))
+
+
+def suspect_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts whose meters are used unlike their category, with the chance that they are residential."""
+    prepare(spark)
+    return Y.suspect_categories(_contracts(spark, root), _readings(spark, root), 30)
