@@ -8,24 +8,23 @@ every view. Everything here is DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Roles that speak to the participants but aren't one.
 INSTRUCTIONS = ("system",)
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
-#: A rendered row holds at most so many turn numbers; longer dialogues go on in further rows.
-TURNS = 64
 UNNAMED = "unknown"
 
 
-def perspectives(turns: DataFrame, instructions: tuple[str, ...] = INSTRUCTIONS, span: int = TURNS) -> DataFrame:
+def perspectives(turns: DataFrame, instructions: tuple[str, ...] = INSTRUCTIONS, span: int | None = None) -> DataFrame:
     """Dialogues rendered once per participant.
 
     ``turns`` has conv_id, turn, role (the speaker) and text. Returns conv_id,
-    speaker, part (0, but for dialogues beyond ``span`` turns), text, and
-    mask: start and end (exclusive) of the speaker's words in text, their end
-    marks included. Turns are ordered by number, then role and text; a turn
+    speaker, part, text, and mask: start and end (exclusive) of the speaker's
+    words in text, their end marks included. A dialogue is one row, with part 0,
+    however long it is; with a ``span``, every so many turn numbers start a new
+    part, which doesn't repeat what came before. Turns are ordered by number, then role and text; a turn
     without a number comes first. Repeated rows are rendered once, a null role
     is a speaker called ``unknown``, a null text is empty, and rows without a
     conv_id belong to no dialogue. A dialogue of instructions only has no
@@ -38,22 +37,15 @@ def perspectives(turns: DataFrame, instructions: tuple[str, ...] = INSTRUCTIONS,
     name = F.when(F.col("role") == F.col("speaker"), "assistant").when(
         F.col("role").isin(*instructions), F.col("role")
     ).otherwise(F.concat(F.lit("user name="), "role"))
-    part = F.coalesce(F.floor(F.col("turn") / span), F.lit(0)).cast("int").alias("part")
-    message = F.struct(
-        "turn", "role", "text", F.concat(F.lit(OPEN), name, F.lit("\n")).alias("head"),
-        (F.col("role") == F.col("speaker")).alias("learn"),
+    part = F.lit(0) if span is None else F.coalesce(F.floor(F.col("turn") / span), F.lit(0)).cast("int")
+    message = F.concat(F.lit(OPEN), name, F.lit("\n"), "text", F.lit(CLOSE))
+    row = ["conv_id", "speaker", "part"]
+    so_far = Window.partitionBy(*row).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = turns.join(speakers, "conv_id").withColumns({"part": part, "message": message}).withColumn(
+        "end", F.sum(F.length("message")).over(so_far).cast("int")
     )
-    views = turns.join(speakers, "conv_id").groupBy("conv_id", "speaker", part).agg(
-        F.array_sort(F.collect_list(message)).alias("messages")
-    )
-
-    def add(done, m):
-        start = F.length(done["text"]) + F.length(m["head"])
-        words = F.struct(start.alias("start"), (start + F.length(m["text"]) + len(CLOSE)).alias("end"))
-        return F.struct(
-            F.concat(done["text"], m["head"], m["text"], F.lit(CLOSE)).alias("text"),
-            F.when(m["learn"], F.concat(done["mask"], F.array(words))).otherwise(done["mask"]).alias("mask"),
-        )
-
-    empty = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
-    return views.withColumn("view", F.aggregate("messages", empty, add)).select("conv_id", "speaker", "part", "view.*")
+    words = F.struct((F.col("end") - F.length("text") - len(CLOSE)).alias("start"), "end")
+    return placed.groupBy(*row).agg(
+        F.array_sort(F.collect_list(F.struct("end", "message"))).alias("messages"),
+        F.array_sort(F.collect_list(F.when(F.col("role") == F.col("speaker"), words))).alias("mask"),
+    ).select(*row, F.array_join("messages.message", "").alias("text"), "mask")

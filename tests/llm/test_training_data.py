@@ -266,6 +266,21 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [ann.text[m.start:m.end] for m in ann.mask] == ["Hi<|im_end|>\n", "Bye<|im_end|>\n"]
 
 
+def test_long_dialogues_stay_whole(spark):
+    """Invented dialogue of 130 turns with an extra column, and a table without turns."""
+    turns = [(1, 0, "system", "Be kind.", "x")] + [(1, i, "ann" if i % 2 else "bob", f"Turn {i}", "x") for i in range(1, 131)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, message string")
+    views = {r.speaker: r for r in chat.perspectives(table).collect()}
+    assert set(views) == {"ann", "bob"}
+    for speaker, view in views.items():
+        name = {"system": "system", speaker: "assistant"}
+        said = [f"<|im_start|>{name.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for _, _, role, text, _ in turns]
+        assert view.text == "".join(said)
+        assert [view.text[m.start:m.end] for m in view.mask] == [f"{t[3]}<|im_end|>\n" for t in turns if t[2] == speaker]
+    assert [r.part for r in chat.perspectives(table, span=64).where("speaker = 'ann'").orderBy("part").collect()] == [0, 1, 2]
+    assert chat.perspectives(table.limit(0)).count() == 0
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
     urls_and_rules = {
