@@ -21,9 +21,9 @@ def ready(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back."""
-    return staged(df, run_dir(df.sparkSession, name))
+    return staged(df, run_dir(df.sparkSession, name), **options)
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

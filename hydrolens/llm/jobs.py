@@ -111,5 +111,5 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that best match each benchmark item."""
-    index = saved(lexical.build_index(read_table(ready(spark), root, "documents", ["doc_id", "text"])), "term-index")
+    index = saved(lexical.build_index(read_table(ready(spark), root, "documents", ["doc_id", "text"])), "term-index", **lexical.WRITTEN)
     return lexical.search(index, read_table(spark, root, "benchmark"))

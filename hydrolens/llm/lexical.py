@@ -35,6 +35,9 @@ REPEATED = np.uint64(0x9E3779B97F4A7C15)
 QUERY_TERMS = 500_000
 #: Most documents of a block, and most characters unless one text is longer.
 BLOCK_DOCS, BLOCK_CHARACTERS = 1024, 1 << 22
+#: Writer options of an index. A row takes several MB, and Parquet would gather
+#: at least 100 of them before it looks at their size.
+WRITTEN = {"parquet.block.row.count.limit": 4}
 NO_ID = 2**63 - 1
 BLOCK = (
     "doc_ids array<long>, lengths array<long>, most array<long>, width long, bits binary, texts array<string>, "
@@ -79,7 +82,7 @@ def index_block(docs: list[tuple[int, str]]) -> list[tuple]:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The index of ``docs`` (doc_id, text), to be written and searched.
+    """The index of ``docs`` (doc_id, text), to be written with ``WRITTEN`` and searched.
 
     Documents without a term, null texts included, can't be found and are left
     out. A null doc_id is kept. Other columns of ``docs`` are not looked at.
@@ -118,17 +121,16 @@ class Queries:
         return 10**9 * times // (1000 * times + spread)
 
     def bits(self, block) -> tuple[np.ndarray, np.ndarray]:
-        """Of each term and document, whether the term may be in it, and more than once."""
+        """Of each term and document, whether the term may be in it, and more than once; eight documents to a byte."""
         rows = np.frombuffer(block.bits, np.uint8).reshape(block.width, -1)
         once = np.bitwise_and.reduce(rows[positions(self.hashes, block.width)])
         more = np.bitwise_and.reduce(rows[positions(self.hashes ^ REPEATED, block.width)]) & once
-        return tuple(np.unpackbits(x, axis=1, count=len(block.doc_ids)).astype(float) for x in (once, more))
+        return once, more
 
-    def points(self, text: str, length: int) -> np.ndarray:
-        """What each term of the vocabulary adds to a document's score."""
-        known = [t for t in map(self.vocabulary.get, terms_of(text)) if t is not None]
-        times = np.bincount(np.array(known, np.int64), minlength=len(self.vocabulary))
-        return self.weights * self.share(times, length)
+    def points(self, text: str, length: int) -> dict[int, int]:
+        """What each term of the vocabulary that is in a document adds to its score."""
+        known = Counter(t for t in map(self.vocabulary.get, terms_of(text)) if t is not None)
+        return {t: int(self.weights[t]) * self.share(n, length) for t, n in known.items()}
 
     def search(self, block, best: list[list[tuple[int, int]]]) -> None:
         """Take the block's documents into each query's ``best``: (-score, doc_id), sorted."""
@@ -136,18 +138,19 @@ class Queries:
         lengths = np.asarray(block.lengths, np.int64)
         first = self.share(np.ones_like(lengths), lengths)
         further = self.share(np.asarray(block.most, np.int64), lengths) - first
-        read: dict[int, np.ndarray] = {}
+        may = lambda x, terms: np.unpackbits(x[terms], axis=1, count=len(lengths)).astype(float)
+        read: dict[int, dict[int, int]] = {}
         for terms, found in zip(self.terms, best):
             weights = self.weights[terms].astype(float)
-            bound = first * (weights @ once[terms]) + further * (weights @ more[terms])
+            bound = first * (weights @ may(once, terms)) + further * (weights @ may(more, terms))
             least = -found[-1][0] if len(found) == self.k else 1
             near = np.flatnonzero(bound >= least)
             for d in near[np.argsort(-bound[near], kind="stable")]:
                 if len(found) == self.k and bound[d] < -found[-1][0]:
                     break
                 if d not in read:
-                    read[d] = self.points(block.texts[d], lengths[d])
-                score = int(read[d][terms].sum())
+                    read[d] = self.points(block.texts[d], int(lengths[d]))
+                score = sum(read[d].get(t, 0) for t in terms.tolist())
                 if score > 0:
                     insort(found, (-score, int(block.doc_ids[d])))
                     del found[self.k:]

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hydrolens.llm import lexical
@@ -69,6 +70,15 @@ def test_queries_in_several_passes(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected(rows, QUERIES, 10)
 
 
+def test_few_blocks_are_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr(lexical, "BLOCK_DOCS", 5)
+    docs = ready(spark).createDataFrame(made_up_docs(), "doc_id long, text string").coalesce(1)
+    index = saved(lexical.build_index(docs), "test-index", **lexical.WRITTEN)
+    files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata for f in index.inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == index.count() > 20 and max(groups) <= 4
+
+
 def test_no_documents_or_queries(spark):
     docs = ready(spark).createDataFrame([(1, "the river"), (2, None)], "doc_id long, text string")
     queries = spark.createDataFrame(QUERIES, "item_id long, text string")
