@@ -82,3 +82,16 @@ def test_only_touched_days_are_written_and_unfinished_loads_are_not_read(spark,
     before = consumptions(root, stored)
     T.write_days(N.stamped(stored), f"{root}/readings/load=1-cut-short")
     assert consumptions(root, stored) == before
+
+
+def test_files_that_wait_are_taken_in_a_few_loads(spark, tmp_path):
+    from hydrolens.streaming import start_incremental
+
+    prepare(spark)
+    rows = [r for n in range(1, 13) for r in delivery(n, ("M1", day(2), n, "Manual"))]
+    spark.createDataFrame(rows, FEED).write.partitionBy("batch_id").parquet(str(tmp_path / "feed"))
+    stored, errors = spark.createDataFrame([], METER_READINGS), spark.createDataFrame([], IOT_ERRORS)
+    out = str(tmp_path / "out")
+    start_incremental(spark, str(tmp_path / "feed"), out, str(tmp_path / "checkpoint"), stored, errors, 2).awaitTermination()
+    assert consumptions(out, stored) == [("M1", 2, 12)]
+    assert len(list((tmp_path / "out" / "loads").glob("load=[0-9]*"))) == 2
