@@ -20,6 +20,7 @@ from hydrolens.operators.ingest import STAMP
 from hydrolens.schemas import FEED
 from hydrolens.sources import day_tables as T
 from hydrolens.sources.tables import staged
+from hydrolens.streaming.incremental import files_per_load
 
 ANNOUNCED = "arrived_at timestamp, batch_id long"
 RECORD = "struct<ts: timestamp, arrived_at: timestamp, batch_id: bigint, file: string, pos: int, outcome: string>"
@@ -62,13 +63,24 @@ def alert_holders(feed: DataFrame, load: int, out: str, contracts: DataFrame) ->
     T.record(spark, out, load, attempt, [(name, None, folder(name)) for name in ("alerts", "state")])
 
 
+def delivered(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The records of some ``deliveries``. Files of other ones are passed over."""
+    batches = [r.batch_id for r in deliveries.select("batch_id").distinct().collect()]
+    return feed.where(F.col("batch_id").isin(batches)).join(F.broadcast(deliveries), ["arrived_at", "batch_id"], "left_semi")
+
+
 def start_alerts(spark: SparkSession, announced: str, feed_dir: str, out: str, checkpoint: str, contracts: DataFrame,
                  deliveries: int = 8) -> StreamingQuery:
-    """Work through the deliveries announced so far, in the order in which they were."""
+    """Work through the deliveries announced so far, in the order in which they were.
+
+    A load takes as many ``deliveries``, or more if many of them wait, as each
+    load writes the state of all meters.
+    """
     feed = spark.read.schema(FEED).parquet(feed_dir)
-    stream = spark.readStream.schema(ANNOUNCED).option("maxFilesPerTrigger", deliveries).parquet(announced)
+    files = files_per_load(spark.read.schema(ANNOUNCED).parquet(announced), deliveries)
+    stream = spark.readStream.schema(ANNOUNCED).option("maxFilesPerTrigger", files).parquet(announced)
     return stream.writeStream.foreachBatch(
-        lambda new, load: alert_holders(feed.join(F.broadcast(new), ["arrived_at", "batch_id"], "left_semi"), load, out, contracts)
+        lambda new, load: alert_holders(delivered(feed, new), load, out, contracts)
     ).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
