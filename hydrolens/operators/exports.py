@@ -11,6 +11,8 @@ from hydrolens.operators import readings as R
 from hydrolens.operators.ingest import owners
 from hydrolens.operators.search import UNKNOWN, contract_readings, nest_readings
 from hydrolens.schemas import NESTED_READINGS
+from hydrolens.session import run_dir
+from hydrolens.sources.tables import staged
 
 SNAPSHOT_SCHEMA = StructType([
     StructField("contract_id", StringType()), StructField("name", StringType()),
@@ -72,16 +74,28 @@ def all_snapshots(feed: DataFrame, contracts: DataFrame) -> DataFrame:
     ).select("snapshot", "contract_id", F.transform("_items", lambda x: x["r"]).alias("readings"))
 
 
-def export_all_snapshots(feed: DataFrame, contracts: DataFrame, out: str) -> DataFrame:
-    """Write one JSON folder per snapshot label under ``out`` and read them back.
+#: Contracts of one snapshot that are written to one file, roughly.
+FILE_CONTRACTS = 50_000
+
+
+def write_by_label(snaps: DataFrame, out: str, most: int = FILE_CONTRACTS) -> None:
+    """Write one JSON folder per snapshot label.
 
-    Rows are rebalanced on the label before the write, so each label's folder
-    is written by one task instead of a small file per task, while adaptive
-    execution splits a busy label (one of the three daily reading slots holds
-    a third of a day) over several tasks.
+    A label goes to one task and so to one file, unless it has more than
+    ``most`` contracts: it is then shared out over as many more files. There are
+    thousands of small labels, so the number of files, not that of rows, decides
+    how long this takes.
     """
-    snaps = all_snapshots(feed, contracts)
-    snaps.hint("rebalance", "snapshot").write.mode("errorifexists").partitionBy("snapshot").json(out)
+    large = snaps.groupBy("snapshot").count().where(F.col("count") > most)
+    rows = snaps.join(F.broadcast(large), "snapshot", "left")
+    part = F.coalesce(F.pmod(F.xxhash64("contract_id"), F.ceil(F.col("count") / most)), F.lit(0))
+    tasks = int(snaps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.drop("count").repartition(tasks, "snapshot", part).write.mode("errorifexists").partitionBy("snapshot").json(out)
+
+
+def export_all_snapshots(feed: DataFrame, contracts: DataFrame, out: str) -> DataFrame:
+    """Write one JSON folder per snapshot label under ``out`` and read them back."""
     spark: SparkSession = contracts.sparkSession
+    write_by_label(staged(all_snapshots(feed, contracts), run_dir(spark, "nested-snapshots")), out)
     back = spark.read.schema(ALL_SNAPSHOTS_SCHEMA).json(out)
     return back.select("snapshot", "contract_id", "readings")

@@ -260,3 +260,20 @@ def test_model_changes_skip_blank_models_and_cross_days(spark):
     got = sorted((r.meter_id, r.ts.day, r.ts.hour, r.prev_ts.day, r.old_model, r.new_model)
                  for r in M.meter_model_changes(spark.createDataFrame(rows, METER_READINGS)).collect())
     assert got == [("M", 2, 0, 1, "A", "B"), ("M", 3, 0, 2, "B", "A")]
+
+
+def test_a_busy_snapshot_is_split_and_small_ones_stay_in_one_file(spark, tmp_path):
+    from hydrolens.operators.exports import write_by_label
+
+    labels = [("busy", f"C{i}") for i in range(400)] + [(f"small {i}", "C1") for i in range(40)]
+    snaps = spark.createDataFrame(labels, "snapshot string, contract_id string")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    try:
+        write_by_label(snaps.repartition(6), str(tmp_path / "out"), most=100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = {d.name: len(list(d.glob("*.json"))) for d in (tmp_path / "out").iterdir() if d.is_dir()}
+    assert 1 < files.pop("snapshot=busy") <= 4
+    assert len(files) == 40 and set(files.values()) == {1}
+    assert spark.read.json(str(tmp_path / "out")).count() == len(labels)
