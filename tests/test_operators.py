@@ -277,3 +277,19 @@ def test_a_busy_snapshot_is_split_and_small_ones_stay_in_one_file(spark, tmp_pat
     assert 1 < files.pop("snapshot=busy") <= 4
     assert len(files) == 40 and set(files.values()) == {1}
     assert spark.read.json(str(tmp_path / "out")).count() == len(labels)
+
+
+def test_many_array_files_are_read_folder_by_folder(spark, tmp_path):
+    from hydrolens.session import prepare
+    from hydrolens.sources.json_arrays import reads, read_json_array_files
+
+    prepare(spark)
+    names = [f"drop/{day}/{batch}/f {n}.json" for day in range(3) for batch in range(2) for n in range(4)] + ["a.json"]
+    for name in [*names, "notes.txt", "drop/1/notes.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text('[{"a": 1}, 2]')
+    groups = reads(spark, str(tmp_path), 9)
+    assert len(groups) > 2 and len(reads(spark, str(tmp_path), 100)) == 1
+    for most in (9, 100):
+        got = sorted((r.file, r.pos, r.rec) for r in read_json_array_files(spark, str(tmp_path), most=most).collect())
+        assert got == sorted((n, i, rec) for n in names for i, rec in enumerate(['{"a":1}', "2"]))
