@@ -9,12 +9,12 @@ a piece that no error touches, and the search holds that piece close to its plac
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from hydrolens.functions.text import WHITESPACE_CLASS, strip
 from hydrolens.operators.contracts import bridge
 from hydrolens.operators.customers import holder
 from hydrolens.operators.search import distinct_terms_of, tier_matches, trimmed_terms
@@ -23,13 +23,23 @@ from hydrolens.operators.search import distinct_terms_of, tier_matches, trimmed_
 ERRORS = 2
 
 
-@F.pandas_udf(StringType())
-def simplified(texts: pd.Series) -> pd.Series:
-    """Lower case, no accents, single spaces. Spark has no function that takes accents apart."""
-    def simplify(text):
-        apart = unicodedata.normalize("NFD", text.lower())
-        return " ".join("".join(c for c in apart if not unicodedata.category(c).startswith("M")).split())
-    return texts.map(simplify, na_action="ignore")
+@cache
+def plain_letters() -> tuple[str, str]:
+    """Characters with accents and the letters they become; accents alone, which come last, become nothing."""
+    plain, accents = {}, []
+    for c in map(chr, range(0x80, 0x110000)):
+        rest = "".join(x for x in unicodedata.normalize("NFD", c) if not unicodedata.category(x).startswith("M"))
+        if not rest:
+            accents.append(c)
+        elif rest != c and len(rest) == 1:
+            plain[c] = rest
+    return "".join([*plain, *accents]), "".join(plain.values())
+
+
+def simplified(text: str) -> Column:
+    """Lower case, no accents, single spaces."""
+    letters = F.translate(F.lower(text), *plain_letters())
+    return strip(F.regexp_replace(letters, f"{WHITESPACE_CLASS}+", " "))
 
 
 def piece(text: Column, length: Column, i: int, errors: int, shift: int = 0) -> Column:
