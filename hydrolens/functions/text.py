@@ -12,15 +12,20 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
+# The same characters one by one.
+WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]))
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines included).
 
-    Spark's ``trim`` only removes the space character, which would leave a
-    status such as ``" Manual\\t"`` unmatched.
+    Without its second argument, ``trim`` only removes the space character,
+    which would leave a status such as ``" Manual\\t"`` unmatched. A pattern
+    would do the same, but many times slower.
     """
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def title_runs(c: Column) -> Column:

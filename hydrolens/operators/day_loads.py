@@ -41,8 +41,9 @@ def stamped(readings: DataFrame) -> DataFrame:
 def merge_stamped(readings: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per (meter_id, ts), the one of the greatest write stamp."""
     both = readings.unionByName(delivered.select(*STAMPED.names))
-    rest = [c for c in STAMPED.names if c not in R.KEY]
-    return both.groupBy(*R.KEY).agg(F.max_by(F.struct(*rest), F.struct(*I.STAMP)).alias("row")).select(*R.KEY, "row.*")
+    rest = [c for c in STAMPED.names if c not in [*R.KEY, *I.STAMP]]
+    newest = F.max(F.struct(*I.STAMP, *rest)).alias("row")  # the stamp leads, so it decides
+    return both.groupBy(*R.KEY).agg(newest).select(*R.KEY, *[f"row.{c}" for c in STAMPED.names if c not in R.KEY])
 
 
 def figures(readings: DataFrame, errors: DataFrame) -> DataFrame:

@@ -136,6 +136,17 @@ def first_positions(df: DataFrame, keys: list[str], order: list[str], name: str)
     return df.groupBy(*keys).agg(first.alias(name))
 
 
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that occur more than once, with their smallest ``pos`` as ``_first``."""
+    return df.groupBy(*keys).agg(F.min("pos").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+
+
+def few_keys(keys: DataFrame) -> DataFrame:
+    """The much smaller side of a join, so that the larger side needn't be sorted."""
+    small = bounded_broadcast(keys)
+    return keys.hint("shuffle_hash") if small is keys else small
+
+
 def flag_earlier(df: DataFrame, keys: list[str], order: list[str], flag: str) -> DataFrame:
     """``flag`` is true on every row after the first of its key in ``order``.
 
@@ -241,10 +252,10 @@ def classify(feed: DataFrame, extra: dict[str, Column] | None = None) -> DataFra
         status_outcome().alias("status_outcome"), *[c.alias(n) for n, c in extra.items()],
     )
     rows = staged(rows, run_dir(spark, "parsed"))
-    firsts = staged(first_positions(rows.filter("keyed"), ["file", *KEY], ["pos"], "_first"), run_dir(spark, "first-positions"))
+    firsts = staged(repeated_keys(rows.filter("keyed"), ["file", *KEY]), run_dir(spark, "first-positions"))
     cut_off = bounded_broadcast(rows.filter("NOT well_formed").select("file").distinct())
-    readable = rows.join(cut_off, "file", "left_anti").join(firsts, ["file", *KEY], "left")
-    dup = F.when(F.col("keyed"), F.col("pos") > F.col("_first"))
+    readable = rows.join(cut_off, "file", "left_anti").join(few_keys(firsts), ["file", *KEY], "left")
+    dup = F.when(F.col("keyed"), F.coalesce(F.col("pos") > F.col("_first"), F.lit(False)))
     outcome = (
         F.when(~F.col("keyed"), F.lit(QUARANTINE))
         .when(dup, F.lit(DUPLICATE))

@@ -22,6 +22,10 @@ from hydrolens.schemas import FEED
 #: Loads in which files that wait are taken, if they don't fit into one.
 BACKLOG_LOADS = 2
 
+#: Read tasks per core, if there are files for so many. Parsing is most of a load,
+#: and with one task per core the last few files would keep the others waiting.
+READS_PER_CORE = 4
+
 
 def files_per_load(waiting: DataFrame, least: int) -> int:
     """Files of one load: ``least``, or more if many of them wait."""
@@ -36,6 +40,7 @@ def start_incremental(spark: SparkSession, feed_dir: str, out: str, checkpoint:
     stay as they are and must be the same at every restart. A load takes
     ``files_per_batch`` files, or more if many of them wait at the start.
     """
+    spark.conf.set("spark.sql.files.minPartitionNum", READS_PER_CORE * spark.sparkContext.defaultParallelism)
     write_first_figures(out, stored, stored_errors)
     files = files_per_load(spark.read.schema(FEED).parquet(feed_dir), files_per_batch)
     stream = spark.readStream.schema(FEED).option("maxFilesPerTrigger", files).parquet(feed_dir)

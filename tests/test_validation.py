@@ -223,3 +223,27 @@ def test_appending_loader_stores_each_new_key_once(spark, tmp_path):
         stored, errors = I.read_readings(spark, paths["readings"]), spark.read.schema(IOT_ERRORS).parquet(paths["errors"])
         assert [(r.meter_id, r.register) for r in stored.collect()] == [("M1", 6)]
         assert [r.error_type for r in errors.collect()] == ["DUPLICADO"]
+
+
+def test_repeats_are_found_without_sorting_all_records(spark):
+    prepare(spark)
+    rows = [("a.json", i, rec(m, t)) for i, (m, t) in enumerate([("M1", T0), ("M2", T0), ("M1", T0), ("M1", T1), ("M1", T0)])]
+    feed = spark.createDataFrame(rows + [("b.json", 0, rec("M1", T0))], "file string, pos int, body string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = R.classify(feed)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.file, r.pos) for r in found.collect() if r.outcome == R.DUPLICATE} == {("a.json", 2), ("a.json", 4)}
+        assert {r.dup for r in found.collect()} == {True, False}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_strip_takes_white_space_of_every_kind_off_both_ends(spark):
+    from hydrolens.functions.text import WHITESPACE, strip
+
+    texts = [f"{c}{c} a{c}b {c}" for c in WHITESPACE] + [WHITESPACE, "", "Manual", None]
+    stripped = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("t", strip(F.col("t")).alias("s"))
+    assert "regexp" not in stripped._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.s for r in stripped.collect()] == [t if t is None else t.strip() for t in texts]
